@@ -14,7 +14,7 @@ for the audit and the quarantine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.functions.clock import Instant, instant
@@ -29,20 +29,24 @@ def landing_from_folder(spark: SparkSession, root: str, glob: str | None = None)
     Folder names never become columns: the lookup is recursive, which also
     keeps flat files that sit beside partition folders.
     """
-    reader = spark.read.option("wholetext", True).option("recursiveFileLookup", True)
+    reader = spark.read.format("text").option("wholetext", True).option("recursiveFileLookup", True)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    df = reader.text(root)
+    df = reader.load(root)
     return relative_snapshot(df, root)
 
 
-def relative_snapshot(df: DataFrame, root: str) -> DataFrame:
-    """Snapshot rows from a whole-text file read, paths relative to ``root``."""
+def relative_path(path: Column, root: str) -> Column:
+    """A file URI as a path relative to the folder ``root``."""
     plain = root.split("://", 1)[-1].split(":", 1)[-1] if root.startswith("file:") else root.split("://", 1)[-1]
     plain = "/" + plain.strip("/")
-    relative = F.regexp_replace(F.col("_metadata.file_path"), r"^.*?\Q" + plain + r"\E/", "")
+    return F.regexp_replace(path, r"^.*?\Q" + plain + r"\E/", "")
+
+
+def relative_snapshot(df: DataFrame, root: str) -> DataFrame:
+    """Snapshot rows from a whole-text file read, paths relative to ``root``."""
     return df.select(
-        relative.alias("file_path"),
+        relative_path(F.col("_metadata.file_path"), root).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("value").alias("content"),
     )
