@@ -18,6 +18,7 @@ from txnlake.operators.clean import (
     clean_occurred_since,
     transactions_clean,
 )
+from txnlake.plans.catalog import publish_layer_views
 from txnlake.plans.defaults import DEFAULT_AS_OF, DEFAULT_KNOWN_AT
 from txnlake.session import use_utc
 from txnlake.sources.tables import read_raw
@@ -36,28 +37,38 @@ def _last_hour(spark: SparkSession, tables_dir: str, as_of: Instant) -> DataFram
     return clean_ingested_since(_raw(spark, tables_dir), as_of, minutes=60)
 
 
+def _publish(spark: SparkSession, tables_dir: str, as_of: Instant) -> None:
+    """Keep the layered catalog views in step with the job's tables and clock."""
+    publish_layer_views(spark, tables_dir, as_of)
+
+
 def build_silver_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """SILVER: the kept version of every transaction id, enriched."""
+    """SILVER: the kept version of every transaction id, enriched; also published as a view."""
+    _publish(spark, tables_dir, DEFAULT_AS_OF)
     return transactions_clean(_raw(spark, tables_dir))
 
 
 def gold_kpis_60m(spark: SparkSession, tables_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
     """KPI card over rows ingested in the last hour."""
+    _publish(spark, tables_dir, as_of)
     return gold.kpi_card(_last_hour(spark, tables_dir, as_of))
 
 
 def gold_revenue_per_minute_24h(spark: SparkSession, tables_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
     """Net revenue and count per event minute over the last 24 hours."""
+    _publish(spark, tables_dir, as_of)
     return gold.revenue_per_minute(_last_day(spark, tables_dir, as_of))
 
 
 def gold_merchant_minute_24h(spark: SparkSession, tables_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
     """Net revenue and count per merchant and event minute over the last 24 hours."""
+    _publish(spark, tables_dir, as_of)
     return gold.minute_rollup(_last_day(spark, tables_dir, as_of), "merchant")
 
 
 def gold_region_minute_24h(spark: SparkSession, tables_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
     """Net revenue and count per region and event minute over the last 24 hours."""
+    _publish(spark, tables_dir, as_of)
     return gold.minute_rollup(_last_day(spark, tables_dir, as_of), "region")
 
 
