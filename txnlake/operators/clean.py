@@ -46,8 +46,8 @@ def dedup_latest(raw: DataFrame) -> DataFrame:
     )
 
 
-def enrich(kept: DataFrame) -> DataFrame:
-    """The 15 SILVER columns from kept RAW rows."""
+def enrich(kept: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The 15 SILVER columns from kept RAW rows, then any ``carry`` columns as they are."""
     return kept.select(
         "txn_id",
         "txn_ts_utc",
@@ -64,6 +64,7 @@ def enrich(kept: DataFrame) -> DataFrame:
         is_approved(F.col("status")).alias("is_approved_int"),
         is_declined(F.col("status")).alias("is_declined_int"),
         "ingested_at",
+        *carry,
     )
 
 
