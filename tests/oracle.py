@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("transactions_raw", "landing_files", "copy_history", "pipe_status")
+TABLES = ("transactions_raw", "landing_files", "copy_history", "pipe_status", "events")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
