@@ -91,9 +91,31 @@ def _quote(path: str) -> str:
     return path.replace("\\", "\\\\").replace("'", "\\'")
 
 
+# Publications already made in this process: (session, RAW location, catalog root, clock).
+_PUBLISHED: set[tuple[int, str, str, str]] = set()
+
+
+def _published_rows(spark: SparkSession, as_of: Instant) -> DataFrame:
+    rows = [("raw", "transactions_raw", "table")] + [(layer, name, "view") for layer, name in view_definitions(as_of)]
+    return spark.createDataFrame(rows, "namespace string, name string, kind string")
+
+
+def _still_published(spark: SparkSession, key: tuple[int, str, str, str]) -> bool:
+    if key not in _PUBLISHED:
+        return False
+    return all(spark.catalog.tableExists(f"{layer}.{name}") for layer, name in [("raw", "transactions_raw"), *view_definitions(None)])
+
+
 def publish_layers(spark: SparkSession, raw_location: str, catalog_root: str, as_of: Instant = None) -> DataFrame:
-    """Create the layer namespaces, the RAW table and the five views; returns what was published."""
+    """Create the layer namespaces, the RAW table and the five views; returns what was published.
+
+    Republishing the same RAW location and clock in the same session is
+    skipped while every name is still present.
+    """
     use_utc(spark)
+    key = (id(spark), raw_location, catalog_root, _clock(as_of))
+    if _still_published(spark, key):
+        return _published_rows(spark, as_of)
     for layer in LAYERS:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer} LOCATION '{_quote(catalog_root)}/{layer}.db'")
     existing = [t for t in spark.catalog.listTables("raw") if t.name == "transactions_raw"]
@@ -106,8 +128,8 @@ def publish_layers(spark: SparkSession, raw_location: str, catalog_root: str, as
         spark.sql(f"CREATE TABLE IF NOT EXISTS raw.transactions_raw USING parquet LOCATION '{_quote(raw_location)}'")
     for (layer, name), body in view_definitions(as_of).items():
         spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS {body}")
-    rows = [("raw", "transactions_raw", "table")] + [(layer, name, "view") for layer, name in view_definitions(as_of)]
-    return spark.createDataFrame(rows, "namespace string, name string, kind string")
+    _PUBLISHED.add(key)
+    return _published_rows(spark, as_of)
 
 
 def publish_layer_views(spark: SparkSession, tables_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:

@@ -50,8 +50,13 @@ def refresh_revenue_per_minute(spark: SparkSession, raw: DataFrame, layers: Live
     return layers.rollups.current(spark, "minute").orderBy("txn_minute")
 
 
-def incremental_gold_refresh(spark: SparkSession, tables_dir: str, unit: str = "hour") -> DataFrame:
-    """Per-minute revenue kept current load batch by load batch (grouped by ingest ``unit``)."""
+def incremental_gold_refresh(spark: SparkSession, tables_dir: str, unit: str = "day") -> DataFrame:
+    """Per-minute revenue kept current batch by batch, consecutive loads grouped by ingest ``unit``.
+
+    Any grouping of consecutive loads gives the same table; a whole day per
+    batch keeps a backfill over stored history to a few merges, while a live
+    deployment calls ``refresh_revenue_per_minute`` with ``unit="load"``.
+    """
     use_utc(spark)
     layers = LiveLayers(new_work_dir(spark, "incremental-gold"))
     return refresh_revenue_per_minute(spark, read_raw(spark, tables_dir), layers, unit)
