@@ -31,12 +31,12 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("job,reference,ordered", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("job,check_sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, job, reference, ordered, tables):
+def test_matches_check_sql(spark, job, check_sql, ordered, tables):
     import os
 
     from tests.conftest import data_root
 
     tables_dir = os.path.join(data_root(), tables)
-    assert_same(job(spark, tables_dir), tables_dir, reference, ordered=ordered)
+    assert_same(job(spark, tables_dir), tables_dir, check_sql, ordered=ordered)

@@ -132,6 +132,7 @@ def test_dirty_file_rules(spark):
 
 
 def test_reload_is_idempotent_and_new_files_only_skips_loaded(spark, scratch_dir):
+    # Made-up one-record landing file.
     snapshot = spark.createDataFrame(
         [("a.csv", dt.datetime(2024, 1, 2), "H\nx1,2024-01-02 11:00:00,US-EAST,m,C,CARD,USD,1.00,APPROVED,false,t\n")],
         "file_path string, modified_at timestamp, content string",

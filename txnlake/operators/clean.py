@@ -104,8 +104,8 @@ def clean_known_at(raw: DataFrame, t: Instant) -> DataFrame:
     return transactions_clean(raw.filter(F.col("ingested_at") <= instant(t)))
 
 
-# Reference SQL (DuckDB dialect, tables registered under their names) for the
-# SILVER rows; the other reference queries build on it as the CTE ``clean``.
+# Check SQL (DuckDB dialect, tables registered under their names) for the
+# SILVER rows; the other check queries build on it as the CTE ``clean``.
 TRANSACTIONS_CLEAN_SQL = """
 SELECT txn_id, txn_ts_utc, CAST(txn_ts_utc AS DATE) AS txn_date,
        date_trunc('minute', txn_ts_utc) AS txn_minute,

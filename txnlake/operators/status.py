@@ -1,4 +1,4 @@
-"""Loader status documents: parse, pick the newest readable one, and judge it.
+"""Loader status documents: parse, pick the newest readable one, and assess it.
 
 Documents are JSON objects with keys in any order. They are parsed once into a
 variant and fields are read by path; NULL, truncated or non-object documents

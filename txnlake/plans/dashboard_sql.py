@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the dashboard jobs at their default clock.
+"""Check SQL (DuckDB dialect) for the dashboard jobs at their default clock.
 
 Each constant states what the job of the same topic returns, over the stored
 tables registered as views under their own names, with the session time zone

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the health, status, history and quality jobs.
+"""Check SQL (DuckDB dialect) for the health, status, history and quality jobs.
 
 Tables are registered as views under their own names; the defaults are the
 reporting instant 2025-03-10 00:00:00 UTC and the load instant 02:05 that day.

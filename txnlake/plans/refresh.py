@@ -22,7 +22,7 @@ BATCH_UNITS = {"load": None, "minute": "minute", "hour": "hour", "day": "day"}
 def load_batches(raw: DataFrame, unit: str = "load") -> list[tuple[str, DataFrame]]:
     """RAW cut into consecutive batches of load instants, oldest first, with sortable labels.
 
-    Only the distinct batch keys are brought to the driver (one per load, or
+    Only the distinct batch keys are brought to the Spark driver (one per load, or
     per hour or day); each batch stays a filtered DataFrame.
     """
     trunc = BATCH_UNITS[unit]

@@ -7,7 +7,7 @@ the stored ``landing_files`` table or straight from a folder of files read with
 unit of work; Spark spreads the files over tasks).
 
 Records are exploded from the text with their line numbers, so the header and
-malformed lines are identified per file without any driver-side loop. A record
+malformed lines are identified per file without any loop on the Spark driver. A record
 is accepted when its field count equals the layout's; everything else is kept
 for the audit and the quarantine.
 """
