@@ -7,11 +7,12 @@ to SILVER is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.functions.expressions import hour_of, minute_of, net_amount, seconds_between
-from txnlake.operators.clean import TIE_COLUMNS, dedup_latest, version_order
+from txnlake.operators.clean import TIE_COLUMNS, dedup_latest
+from txnlake.operators.ordered import with_successor
 from txnlake.schema import KNOWN_CODES, RAW_COLUMNS, STATUS_REFUNDED
 
 
@@ -60,16 +61,17 @@ def version_history(raw: DataFrame) -> DataFrame:
 
 
 def status_transitions(raw: DataFrame) -> DataFrame:
-    """Counts of (status, next status) between successive versions of an id."""
-    w = Window.partitionBy("txn_id").orderBy(*version_order(descending=False))
-    pairs = (
-        raw.filter(F.col("txn_id").isNotNull())
-        .select("txn_id", *[c for c in RAW_COLUMNS if c != "txn_id"])
-        .withColumn("to_status", F.lead("status").over(w))
-        .withColumn("_has_next", F.lead(F.lit(True)).over(w))
-        .filter(F.col("_has_next"))
-    )
-    return pairs.groupBy(F.col("status").alias("from_status"), "to_status").agg(
+    """Counts of (status, next status) between successive versions of an id.
+
+    Successors come from ``with_successor`` with the ingest hour as piece, so
+    the versions of one hot id are split over tasks by load hour.
+    """
+    order = ["ingested_at", *TIE_COLUMNS]
+    versions = raw.filter(F.col("txn_id").isNotNull()).select(*RAW_COLUMNS)
+    pairs = with_successor(
+        versions, "txn_id", order, ["status"], F.date_trunc("hour", F.col("ingested_at"))
+    ).filter(F.col("has_next"))
+    return pairs.groupBy(F.col("status").alias("from_status"), F.col("next_status").alias("to_status")).agg(
         F.count(F.lit(1)).alias("transitions"),
         F.count_distinct("txn_id").alias("ids"),
     )
