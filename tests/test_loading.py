@@ -10,7 +10,7 @@ import pytest
 
 from tests.conftest import data_root
 from txnlake.plans import loading
-from txnlake.sources.landing import landing_records, load_audit, typed_rows
+from txnlake.sources.landing import landing_records, load_audit, read_folder_lines, records_from_lines, typed_rows
 
 LOAD_AT = dt.datetime(2025, 3, 10, 2, 5)
 
@@ -145,3 +145,40 @@ def test_reload_is_idempotent_and_new_files_only_skips_loaded(spark, scratch_dir
     assert spark.read.parquet(targets.raw).count() == 1
     history = spark.read.parquet(targets.history)
     assert loading.new_files(snapshot, history).count() == 0
+
+
+def test_large_file_read_in_blocks_numbers_lines_like_whole_read(spark, scratch_dir):
+    # Made-up landing files: one large enough to be split into many blocks.
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(os.path.join(landing, "date=2025-03-10", "hour=00"))
+    big = ["TXN_ID,REST"]
+    for i in range(6000):
+        big.append(f"b{i},2025-03-10 00:00:01,US-EAST,m,C,CARD,USD,{i}.5,APPROVED,false,x" if i % 97 else f"bad{i},x")
+    texts = {
+        "big.csv": "\n".join(big) + "\n",
+        "date=2025-03-10/hour=00/small.csv": "H\r\ns1,2025-03-10T00:00:02,US-WEST,\"m, x\",C,UPI,USD,2,DECLINED,0,x\r\n\r\nshort\n",
+        "header_only.csv": "H\n",
+    }
+    for rel, text in texts.items():
+        with open(os.path.join(landing, rel), "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32768")
+    try:
+        lines = read_folder_lines(spark, landing)
+        got = {(r.file_path, r.line_number): r.record for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    want = {}
+    for rel, text in texts.items():
+        for i, line in enumerate(text.split("\n")[:-1] if text.endswith("\n") else text.split("\n"), start=1):
+            want[(rel, i)] = line[:-1] if line.endswith("\r") else line
+    assert got == want
+    snapshot = spark.createDataFrame(
+        [(rel, dt.datetime(2025, 3, 10), text) for rel, text in texts.items()],
+        "file_path string, modified_at timestamp, content string",
+    )
+    by_block = typed_rows(records_from_lines(read_folder_lines(spark, landing)), LOAD_AT)
+    whole = typed_rows(landing_records(snapshot), LOAD_AT)
+    assert by_block.exceptAll(whole).count() == 0 and whole.exceptAll(by_block).count() == 0
+    assert by_block.count() == 6000 - 62 + 1

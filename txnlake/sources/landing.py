@@ -1,10 +1,10 @@
-"""The landing folder: CSV files read whole, split into records, typed leniently.
+"""The landing folder: CSV files split into numbered lines, records and typed rows.
 
-A landing snapshot is a DataFrame with one row per file: ``file_path``
-(relative to the landing root), ``modified_at`` and ``content``. It comes from
-the stored ``landing_files`` table or straight from a folder of files read with
-``wholetext`` (files are tens of kilobytes, so one row per file is the natural
-unit of work; Spark spreads the files over tasks).
+Two inputs give the same numbered lines. A landing snapshot has one row per
+file (``file_path`` relative to the landing root, ``modified_at``,
+``content``), as in the stored ``landing_files`` table. A folder of files is
+read line by line, so a large file is split into blocks and parsed by many
+tasks, and line numbers are rebuilt from the blocks.
 
 Records are exploded from the text with their line numbers, so the header and
 malformed lines are identified per file without any loop on the Spark driver. A record
@@ -14,7 +14,7 @@ for the audit and the quarantine.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnlake.functions.clock import Instant, instant
@@ -52,28 +52,79 @@ def relative_snapshot(df: DataFrame, root: str) -> DataFrame:
     )
 
 
-def landing_records(snapshot: DataFrame) -> DataFrame:
-    """One row per non-empty line after each file's header.
-
-    Columns: file_path, modified_at, line_number (header is line 1), record
-    (line text without its line end), tokens (raw field texts) and field_count.
-    """
+def snapshot_lines(snapshot: DataFrame) -> DataFrame:
+    """Every line of every snapshot file: file_path, modified_at, line_number (1-based), text."""
     lines = snapshot.select(
         "file_path",
         "modified_at",
         F.posexplode(split_lines(F.col("content"))).alias("_pos", "_line"),
     )
-    records = lines.select(
+    return lines.select(
         "file_path",
         "modified_at",
         (F.col("_pos") + 1).cast("int").alias("line_number"),
         strip_cr(F.col("_line")).alias("record"),
-    ).filter((F.col("line_number") > 1) & (F.col("record") != ""))
+    )
+
+
+def folder_lines(lines: DataFrame, root: str) -> DataFrame:
+    """Line numbers for a line-by-line text read of the landing folder.
+
+    Large files are split into blocks read by different tasks. Within a block,
+    lines keep their order (``monotonically_increasing_id`` rises through a
+    task). A line's number is its rank in its block plus the lines of the
+    file's earlier blocks. One row per block carries those counts, so no file
+    is ever gathered into one row or one task.
+    """
+    read = lines.select(
+        relative_path(F.col("_metadata.file_path"), root).alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"),
+        F.col("value").alias("_line"),
+    )
+    in_block = Window.partitionBy("file_path", "_block").orderBy("_seq")
+    ranked = read.withColumn("_rank", F.row_number().over(in_block))
+    earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        read.groupBy("file_path", "_block")
+        .agg(F.count(F.lit(1)).alias("_lines"))
+        .withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+        .select("file_path", "_block", "_before")
+    )
+    return ranked.join(offsets, ["file_path", "_block"]).select(
+        "file_path",
+        "modified_at",
+        (F.col("_before") + F.col("_rank")).cast("int").alias("line_number"),
+        strip_cr(F.col("_line")).alias("record"),
+    )
+
+
+def read_folder_lines(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+    """Every line of every file under ``root`` (recursively), numbered per file."""
+    reader = spark.read.format("text").option("lineSep", "\n").option("recursiveFileLookup", True)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    return folder_lines(reader.load(root), root)
+
+
+def records_from_lines(lines: DataFrame) -> DataFrame:
+    """Record lines (non-empty, after each file's header) with their raw fields.
+
+    Columns: file_path, modified_at, line_number (header is line 1), record
+    (line text without its line end), tokens (raw field texts) and field_count.
+    """
+    records = lines.filter((F.col("line_number") > 1) & (F.col("record") != ""))
     return records.withColumn("tokens", fields(F.col("record"))).withColumn(
         "field_count", F.size("tokens").cast("int")
     )
 
 
+def landing_records(snapshot: DataFrame) -> DataFrame:
+    """Records of a landing snapshot (one row per file with its whole text)."""
+    return records_from_lines(snapshot_lines(snapshot))
+
+
 def typed_rows(records: DataFrame, load_at: Instant = None, layout: tuple[str, ...] = PRODUCER_LAYOUT) -> DataFrame:
     """RAW rows from the accepted records, stamped with the load time.
 
