@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.clock import Instant, instant
 from txnlake.functions.expressions import local_wall_time
+from txnlake.operators.ordered import with_rank
 
 # Keys read from a status document.
 STATE_KEY = "$.executionState"
@@ -105,8 +106,10 @@ def stale_pipes(status: DataFrame, as_of: Instant = None, threshold_minutes: int
 def state_periods(polls: DataFrame) -> DataFrame:
     """Maximal runs of consecutive readable polls with the same state, per loader.
 
-    Gaps-and-islands: the difference of two row numbers is constant within a
-    run. The windows are partitioned by loader and stream through sorted polls.
+    Gaps-and-islands: a poll's position among its loader's polls minus its
+    position among the loader's polls in the same state is constant within a
+    run. Positions come from ``with_rank`` cut by poll hour, so one loader's
+    long history is numbered by many tasks.
     """
     readable = (
         parse_status(polls)
@@ -114,9 +117,11 @@ def state_periods(polls: DataFrame) -> DataFrame:
         .select("pipe_name", "polled_at", "exec_state")
         .dropDuplicates(["pipe_name", "polled_at", "exec_state"])
     )
-    by_pipe = Window.partitionBy("pipe_name").orderBy("polled_at", "exec_state")
-    by_state = Window.partitionBy("pipe_name", "exec_state").orderBy("polled_at")
-    runs = readable.withColumn("_run", F.row_number().over(by_pipe) - F.row_number().over(by_state))
+    hour = F.date_trunc("hour", F.col("polled_at"))
+    order = [F.col("polled_at"), F.col("exec_state")]
+    numbered = with_rank(readable, ["pipe_name"], order, hour, "_in_pipe")
+    numbered = with_rank(numbered, ["pipe_name", "exec_state"], order, hour, "_in_state")
+    runs = numbered.withColumn("_run", F.col("_in_pipe") - F.col("_in_state"))
     return runs.groupBy("pipe_name", "exec_state", "_run").agg(
         F.min("polled_at").alias("started_at"),
         F.max("polled_at").alias("ended_at"),

@@ -14,12 +14,13 @@ for the audit and the quarantine.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.functions.clock import Instant, instant
 from txnlake.functions.csv_text import fields, split_lines, strip_cr, unquote_all
 from txnlake.functions.expressions import null_tokens, parse_amount, parse_refund_flag, parse_timestamp
+from txnlake.operators.ordered import with_rank
 from txnlake.schema import LOAD_FAILED, LOAD_OK, LOAD_PARTIAL, PRODUCER_LAYOUT, RAW_COLUMNS
 
 
@@ -83,19 +84,11 @@ def folder_lines(lines: DataFrame, root: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_seq"),
         F.col("value").alias("_line"),
     )
-    in_block = Window.partitionBy("file_path", "_block").orderBy("_seq")
-    ranked = read.withColumn("_rank", F.row_number().over(in_block))
-    earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        read.groupBy("file_path", "_block")
-        .agg(F.count(F.lit(1)).alias("_lines"))
-        .withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
-        .select("file_path", "_block", "_before")
-    )
-    return ranked.join(offsets, ["file_path", "_block"]).select(
+    numbered = with_rank(read, ["file_path"], [F.col("_block"), F.col("_seq")], F.col("_block"), "line_number")
+    return numbered.select(
         "file_path",
         "modified_at",
-        (F.col("_before") + F.col("_rank")).cast("int").alias("line_number"),
+        F.col("line_number").cast("int").alias("line_number"),
         strip_cr(F.col("_line")).alias("record"),
     )
 
