@@ -28,3 +28,22 @@ def test_views_match_jobs_and_republish(spark, sf001):
         assert via_sql.columns == expected.columns, view
         assert _rows(via_sql) == _rows(expected), view
     assert spark.table("raw.transactions_raw").agg(F.count("*")).first()[0] > 0
+
+
+def test_views_follow_appends(spark, scratch_dir):
+    import datetime as dt
+    import os
+
+    from txnlake.schema import RAW_SCHEMA
+
+    # Made-up RAW rows appended in two loads.
+    raw_dir = os.path.join(scratch_dir, "raw")
+    first = [("a1", dt.datetime(2025, 3, 9, 23, 50), "C", "US-EAST", "m", "CARD", "USD", None, "APPROVED", False, dt.datetime(2025, 3, 9, 23, 55))]
+    second = [("a2", dt.datetime(2025, 3, 9, 23, 51), "C", "US-EAST", "m", "CARD", "USD", None, "DECLINED", False, dt.datetime(2025, 3, 9, 23, 56))]
+    spark.createDataFrame(first, RAW_SCHEMA).write.mode("append").parquet(raw_dir)
+    catalog.publish_layers(spark, raw_dir, os.path.join(scratch_dir, "catalog"), "2025-03-10 00:00:00")
+    assert spark.sql("SELECT txn_count_60m FROM gold.v_kpis_60m").first()[0] == 1
+    spark.createDataFrame(second, RAW_SCHEMA).write.mode("append").parquet(raw_dir)
+    catalog.refresh_raw(spark)
+    assert spark.sql("SELECT txn_count_60m, declined_txns_60m FROM gold.v_kpis_60m").first() == (2, 1)
+    assert spark.sql("SELECT count(*) FROM silver.v_transactions_clean").first()[0] == 2

@@ -182,3 +182,23 @@ def test_large_file_read_in_blocks_numbers_lines_like_whole_read(spark, scratch_
     whole = typed_rows(landing_records(snapshot), LOAD_AT)
     assert by_block.exceptAll(whole).count() == 0 and whole.exceptAll(by_block).count() == 0
     assert by_block.count() == 6000 - 62 + 1
+
+
+def test_new_files_only_twice_loads_nothing_the_second_time(spark, scratch_dir):
+    # Made-up landing snapshot and load history.
+    snapshot = spark.createDataFrame(
+        [
+            ("old.csv", dt.datetime(2024, 1, 2), "H\no1,2024-01-02 11:00:00,US-EAST,m,C,CARD,USD,1.00,APPROVED,false,t\n"),
+            ("new.csv", dt.datetime(2024, 1, 2), "H\nn1,2024-01-02 11:00:00,US-EAST,m,C,CARD,USD,1.00,APPROVED,false,t\n"),
+        ],
+        "file_path string, modified_at timestamp, content string",
+    )
+    history = spark.createDataFrame(
+        [("old.csv", "LOAD_FAILED", 0, 1, dt.datetime(2024, 1, 2, 1), dt.datetime(2024, 1, 2))],
+        "file_name string, status string, row_count bigint, error_count bigint, last_load_time timestamp, file_modified_at timestamp",
+    )
+    targets = loading.LoadTargets.under(scratch_dir)
+    first = loading.load_new_landing_files(spark, snapshot, history, targets, "2024-01-02 12:00:00")
+    assert [r.txn_id for r in first.rows.collect()] == ["n1"]
+    second = loading.load_new_landing_files(spark, snapshot, history, targets, "2024-01-02 12:05:00")
+    assert second.rows.count() == 0

@@ -132,6 +132,11 @@ def publish_layers(spark: SparkSession, raw_location: str, catalog_root: str, as
     return _published_rows(spark, as_of)
 
 
+def refresh_raw(spark: SparkSession) -> None:
+    """Make rows appended to the RAW location since the last read visible to the views."""
+    spark.catalog.refreshTable("raw.transactions_raw")
+
+
 def publish_layer_views(spark: SparkSession, tables_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
     """Publish the stored RAW table and its views; returns one row per published name."""
     root = f"{work_root(spark)}/txnlake/catalog"

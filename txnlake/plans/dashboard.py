@@ -14,7 +14,6 @@ from txnlake.functions.clock import Instant, instant
 from txnlake.operators import approx, gold
 from txnlake.operators.clean import (
     clean_ingested_since,
-    clean_known_at,
     clean_occurred_since,
     transactions_clean,
 )
@@ -158,9 +157,15 @@ def rolling_kpis_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpis_as_known_at(spark: SparkSession, tables_dir: str, t: Instant = DEFAULT_KNOWN_AT) -> DataFrame:
-    """The KPI card as it read at ``t``, from rows loaded by then."""
-    known = clean_known_at(_raw(spark, tables_dir), t)
-    return gold.kpi_card(known.filter(F.col("ingested_at") >= instant(t, minutes=-60)))
+    """The KPI card as it read at ``t``, from rows loaded by then.
+
+    Both ingest bounds go before the dedup: among rows loaded by ``t`` the
+    kept version is the latest loaded, so an id counts exactly when one of its
+    versions was loaded within the hour before ``t``.
+    """
+    raw = _raw(spark, tables_dir)
+    known = raw.filter((F.col("ingested_at") <= instant(t)) & (F.col("ingested_at") >= instant(t, minutes=-60)))
+    return gold.kpi_card(transactions_clean(known))
 
 
 def approx_distinct_customers_per_minute_24h(spark: SparkSession, tables_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:

@@ -20,6 +20,14 @@ from txnlake.sources.tables import conform
 BATCH_COLUMN = "load_batch"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (any Hadoop-compatible URI)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
 def batch_label(load_at: Instant) -> str:
     """A sortable partition label for one load."""
     dt = to_utc_datetime(load_at) or datetime.now(timezone.utc)
