@@ -59,9 +59,21 @@ def _writer(df: DataFrame, rows_per_file: int):
     return df.write.mode("errorifexists").options(**WIRE_OPTIONS).option("maxRecordsPerFile", rows_per_file)
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Give the writer at least one task per core when the input has fewer partitions.
+
+    Capped files are small, so a table read as a handful of partitions would
+    otherwise be written file after file by a few tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def export_wire_csv(transactions: DataFrame, path: str, rows_per_file: int = 200) -> None:
     """Write every row once into uniquely named files of 1 to ``rows_per_file`` records."""
-    _writer(wire_frame(transactions), rows_per_file).csv(path)
+    _writer(_spread(wire_frame(transactions)), rows_per_file).csv(path)
 
 
 def export_wire_csv_partitioned(transactions: DataFrame, path: str, rows_per_file: int = 200) -> None:
