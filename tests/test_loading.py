@@ -202,3 +202,18 @@ def test_new_files_only_twice_loads_nothing_the_second_time(spark, scratch_dir):
     assert [r.txn_id for r in first.rows.collect()] == ["n1"]
     second = loading.load_new_landing_files(spark, snapshot, history, targets, "2024-01-02 12:05:00")
     assert second.rows.count() == 0
+
+
+def test_loader_layout_binds_ten_fields_by_position(spark):
+    from txnlake.schema import LOADER_LAYOUT
+
+    # Made-up file in the 10-field order (customer, region, merchant in positions 3 to 5).
+    content = "H\nL1,2024-01-02 11:00:00,CUST-1,US-WEST,m_b,UPI,USD,3.50,REFUNDED,yes\nL2,2024-01-02 11:00:00,CUST-2,US-EAST,m_a,CARD,USD,1.00,APPROVED,false,extra\n"
+    snapshot = spark.createDataFrame(
+        [("l.csv", dt.datetime(2024, 1, 2), content)], "file_path string, modified_at timestamp, content string"
+    )
+    records = landing_records(snapshot)
+    rows = typed_rows(records, "2024-01-02 12:00:00", LOADER_LAYOUT).collect()
+    assert [(r.txn_id, r.customer_id, r.region, r.merchant, r.is_refund) for r in rows] == [("L1", "CUST-1", "US-WEST", "m_b", True)]
+    audit = load_audit(records, "2024-01-02 12:00:00", LOADER_LAYOUT).first()
+    assert (audit.row_count, audit.error_count, audit.status) == (1, 1, "PARTIALLY_LOADED")
