@@ -21,6 +21,8 @@ CASES = [
     (dashboard.status_breakdown_60m, sql.STATUS_BREAKDOWN_LAST_HOUR_SQL, False),
     (dashboard.merchant_kpis_60m, sql.MERCHANT_KPIS_LAST_HOUR_SQL, False),
     (dashboard.region_kpis_60m, sql.REGION_KPIS_LAST_HOUR_SQL, False),
+    (dashboard.payment_method_kpis_60m, sql.PAYMENT_METHOD_KPIS_LAST_HOUR_SQL, False),
+    (dashboard.refund_rate_per_minute_24h, sql.REFUND_RATE_PER_MINUTE_LAST_DAY_SQL, True),
     (dashboard.currency_mix, sql.CURRENCY_MIX_SQL, False),
     (dashboard.customer_activity_24h, sql.CUSTOMER_ACTIVITY_LAST_DAY_SQL, False),
     (dashboard.daily_merchant_revenue, sql.DAILY_MERCHANT_REVENUE_SQL, False),

@@ -112,6 +112,21 @@ def decline_rate_per_minute(clean_window: DataFrame) -> DataFrame:
     )
 
 
+def refund_rate_per_minute(clean_window: DataFrame) -> DataFrame:
+    """Share of exactly-REFUNDED rows and refunded net amount per event minute, oldest first."""
+    refunded = F.col("status") == F.lit(STATUS_REFUNDED)
+    return (
+        clean_window.groupBy("txn_minute")
+        .agg(
+            F.count(F.lit(1)).alias("txn_count"),
+            F.sum(status_flag(F.col("status"), STATUS_REFUNDED)).cast("bigint").alias("refunds_cnt"),
+            F.sum(F.when(refunded, F.col(NET))).cast("decimal(22,2)").alias("refunded_net_usd"),
+        )
+        .withColumn("refund_rate", F.col("refunds_cnt").cast("double") / F.col("txn_count").cast("double"))
+        .orderBy("txn_minute")
+    )
+
+
 def currency_mix(clean: DataFrame) -> DataFrame:
     """Count, gross and net per currency code as stored (never converted)."""
     return clean.groupBy("currency").agg(

@@ -126,6 +126,16 @@ def region_kpis_60m(spark: SparkSession, tables_dir: str, as_of: Instant = DEFAU
     return gold.kpis_by(_last_hour(spark, tables_dir, as_of), "region")
 
 
+def payment_method_kpis_60m(spark: SparkSession, tables_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
+    """The last-hour KPI card per payment method (channel)."""
+    return gold.kpis_by(_last_hour(spark, tables_dir, as_of), "payment_method")
+
+
+def refund_rate_per_minute_24h(spark: SparkSession, tables_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
+    """Share of refunded transactions and refunded net amount per event minute over 24 hours."""
+    return gold.refund_rate_per_minute(_last_day(spark, tables_dir, as_of))
+
+
 def currency_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, gross and net per currency code over all of SILVER."""
     return gold.currency_mix(transactions_clean(_raw(spark, tables_dir)))

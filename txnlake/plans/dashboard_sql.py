@@ -86,6 +86,16 @@ SELECT merchant, {_KPI_MEASURES.format(s='')} FROM clean WHERE {_LAST_HOUR} GROU
 REGION_KPIS_LAST_HOUR_SQL = f"""{_CLEAN}
 SELECT region, {_KPI_MEASURES.format(s='')} FROM clean WHERE {_LAST_HOUR} GROUP BY region"""
 
+PAYMENT_METHOD_KPIS_LAST_HOUR_SQL = f"""{_CLEAN}
+SELECT payment_method, {_KPI_MEASURES.format(s='')} FROM clean WHERE {_LAST_HOUR} GROUP BY payment_method"""
+
+REFUND_RATE_PER_MINUTE_LAST_DAY_SQL = f"""{_CLEAN}
+SELECT txn_minute, count(*) AS txn_count,
+  sum(CASE WHEN status = 'REFUNDED' THEN 1 ELSE 0 END) AS refunds_cnt,
+  sum(CASE WHEN status = 'REFUNDED' THEN amount_net_usd END) AS refunded_net_usd,
+  sum(CASE WHEN status = 'REFUNDED' THEN 1 ELSE 0 END) / count(*) AS refund_rate
+FROM clean WHERE {_LAST_DAY} GROUP BY txn_minute ORDER BY txn_minute"""
+
 CURRENCY_MIX_SQL = f"""{_CLEAN}
 SELECT currency, count(*) AS txn_count, sum(amount_usd) AS amount_usd, sum(amount_net_usd) AS amount_net_usd
 FROM clean GROUP BY currency"""
