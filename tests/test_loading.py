@@ -217,3 +217,33 @@ def test_loader_layout_binds_ten_fields_by_position(spark):
     assert [(r.txn_id, r.customer_id, r.region, r.merchant, r.is_refund) for r in rows] == [("L1", "CUST-1", "US-WEST", "m_b", True)]
     audit = load_audit(records, "2024-01-02 12:00:00", LOADER_LAYOUT).first()
     assert (audit.row_count, audit.error_count, audit.status) == (1, 1, "PARTIALLY_LOADED")
+
+
+def test_dirty_folder_audit(spark, scratch_dir):
+    # Made-up landing folder: flat and date/hour files, a rejected-only file and a header-only file.
+    header = "TXN_ID,TXN_TS_UTC,REGION,MERCHANT,CUSTOMER_ID,PAYMENT_METHOD,CURRENCY,AMOUNT_USD,STATUS,IS_REFUND,INGESTED_AT\n"
+    good = "c1,2024-01-02 11:00:00,US-EAST,m_a,CUST-100001,CARD,USD,12.345,APPROVED,false,1999-01-01 00:00:00\n"
+    bad = "c6,2024-01-02 11:00:05,US-EAST\n"
+    landing = os.path.join(scratch_dir, "landing")
+    files = {
+        "dirty.csv": header + good + good.replace("c1,", "c2,") + bad,
+        "date=2024-01-02/hour=11/ok.csv": header + good,
+        "all_bad.csv": header + bad,
+        "header_only.csv": header,
+    }
+    for rel, text in files.items():
+        path = os.path.join(landing, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as f:
+            f.write(text)
+    result = loading.load_folder(spark, landing, loading.LoadTargets.under(os.path.join(scratch_dir, "lake")), "2024-01-02 12:00:00")
+    audit = {r.file_name: (r.row_count, r.error_count, r.status) for r in result.audit.collect()}
+    assert audit == {
+        "dirty.csv": (2, 1, "PARTIALLY_LOADED"),
+        "date=2024-01-02/hour=11/ok.csv": (1, 0, "LOADED"),
+        "all_bad.csv": (0, 1, "LOAD_FAILED"),
+    }
+    assert result.rows.count() == 3
+    assert {r.ingested_at for r in result.rows.collect()} == {dt.datetime(2024, 1, 2, 12, 0)}
+    rejected = {(r.file_name, r.line_number, r.field_count) for r in result.rejected.collect()}
+    assert rejected == {("dirty.csv", 4, 3), ("all_bad.csv", 2, 3)}
