@@ -26,6 +26,8 @@ def build_session(app_name: str = "txnlake", master: str | None = None, **conf:
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Shuffle partitions are coalesced toward this size after each stage.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
         "spark.ui.enabled": "false",
     }
     defaults.update(conf)
