@@ -63,13 +63,13 @@ def version_history(raw: DataFrame) -> DataFrame:
 def status_transitions(raw: DataFrame) -> DataFrame:
     """Counts of (status, next status) between successive versions of an id.
 
-    Successors come from ``with_successor`` with the ingest hour as piece, so
-    the versions of one hot id are split over tasks by load hour.
+    Successors come from ``with_successor`` with the load instant as piece, so
+    the versions of one hot id are split over tasks by the load that stored them.
     """
     order = ["ingested_at", *TIE_COLUMNS]
     versions = raw.filter(F.col("txn_id").isNotNull()).select(*RAW_COLUMNS)
     pairs = with_successor(
-        versions, "txn_id", order, ["status"], F.date_trunc("hour", F.col("ingested_at"))
+        versions, "txn_id", order, ["status"], F.col("ingested_at")
     ).filter(F.col("has_next"))
     return pairs.groupBy(F.col("status").alias("from_status"), F.col("next_status").alias("to_status")).agg(
         F.count(F.lit(1)).alias("transitions"),
