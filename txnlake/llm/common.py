@@ -40,6 +40,11 @@ def unit_hash(seed: str, *columns: str) -> Column:
     return (bits.cast("double") + 0.5) / float(1 << 53)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once."""
+    return F.transform(F.array(value), body)[0]
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """True for the third of all documents that no model learns from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlake.llm.common import read_documents
+from txnlake.llm.common import let, read_documents
 
 ROUNDS = 8
 
@@ -35,11 +35,6 @@ HINT = r"[@]|\d[ .()/-]{0,2}\d"
 FIRST_DAY, DAY_PARTS = "1900-01-01", (17, 4297)
 
 
-def let(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` computed once."""
-    return F.transform(F.array(value), body)[0]
-
-
 def permute(values: Column, sizes: Column, key: str, inverse: bool = False) -> Column:
     """Map whole numbers, each from 0 to below its size, to others in the same ranges.
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.llm.anchors import WINDOW, stretches
-from txnlake.llm.common import in_parts, read_documents, stored, text_bytes, whole_groups
+from txnlake.llm.common import in_parts, let, read_documents, stored, text_bytes, whole_groups
 from txnlake.llm.suffixes import suffix_order
 from txnlake.llm.words import running_hash, span_hash
 
@@ -104,10 +104,15 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     unclear = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("_size"), F.min("copies").alias("_least")).filter("_size > 1 and _least = 1")
     wanted = contents.join(unclear.select(F.col("anchor").alias("_anchor")), F.col("anchor") == F.col("_anchor"))
     by_doc = wanted.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("anchor", "copies", "start", "windows")).alias("_found"))
-    data = F.col("text").cast("binary")
-    piece = lambda s: F.struct(s["anchor"].alias("anchor"), s["copies"].alias("copies"), s["start"].alias("start"), s["windows"].alias("windows"), F.substring(F.col("_data"), (s["start"] + 1).cast("int"), s["windows"] + WINDOW - 1).alias("bytes"))
-    texts = docs.select("doc_id", data.alias("_data")).join(by_doc, F.col("doc_id") == F.col("_id"))
-    opened = texts.select("doc_id", F.explode(F.transform("_found", piece)).alias("_piece")).select("doc_id", "_piece.*")
+
+    def piece(data: Column, s: Column) -> Column:
+        part = F.substring(data, (s["start"] + 1).cast("int"), s["windows"] + WINDOW - 1)
+        return F.struct(s["anchor"].alias("anchor"), s["copies"].alias("copies"), s["start"].alias("start"), s["windows"].alias("windows"), part.alias("bytes"))
+
+    # An outer join from the same columns as in remove_repeats, so that Spark shuffles the texts once for both.
+    texts = docs.select("doc_id", "text").join(by_doc, F.col("doc_id") == F.col("_id"), "left")
+    pieces_of = let(F.col("text").cast("binary"), lambda data: F.transform("_found", lambda s: piece(data, s)))
+    opened = texts.select("doc_id", F.explode_outer(pieces_of).alias("_piece")).select("doc_id", "_piece.*").filter("anchor is not null")
     return whole.unionByName(find_edges(in_parts(opened, "anchor", unclear, GROUP_STRETCHES)))
 
 
