@@ -29,9 +29,9 @@ from txnlake.llm.words import shingle_sets
 COMMON_SHARE = 5000
 
 
-def prefix_length(size: int, similarity: float, factor: int = 1) -> int:
+def prefix_length(size: int, similarity: float) -> int:
     """So many first shingles suffice for similar sets to share one."""
-    return factor * (size - int(np.ceil(similarity * size - 1e-9)) + 1)
+    return size - int(np.ceil(similarity * size - 1e-9)) + 1
 
 
 def shingle_rows(docs: DataFrame, words: int, schema: str, row) -> DataFrame:
@@ -57,7 +57,7 @@ def common_shingles(docs: DataFrame, words: int, similarity: float) -> np.ndarra
     Their number is bounded by the length of a document's beginning times
     ``COMMON_SHARE``, however many documents there are.
     """
-    firsts = shingle_rows(docs, words, "doc_id bigint, first array<bigint>", lambda found: (found[: prefix_length(len(found), similarity, 2)].view(np.int64),))
+    firsts = shingle_rows(docs, words, "doc_id bigint, first array<bigint>", lambda found: (found[: prefix_length(len(found), similarity)].view(np.int64),))
     counts = firsts.select(F.explode("first").alias("shingle")).groupBy("shingle").agg(F.count(F.lit(1)).alias("documents"))
     least = max(20, docs.count() // COMMON_SHARE)
     return np.sort(counts.filter(F.col("documents") > least).select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
@@ -101,12 +101,15 @@ def duplicate_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) -
 
     schema = "doc_id bigint, size int, print1 bigint, print2 bigint, signature binary, first array<bigint>"
     described = stored(shingle_rows(docs, words, schema, describe), "shingles")
-    same = described.groupBy("size", "print1", "print2").agg(F.min_by(F.struct("doc_id", "signature", "first"), "doc_id").alias("one"))
-    single = stored(same.select("one.doc_id", "size", "print1", "print2", "one.signature", "one.first"), "shingle-sets")
+    same = described.groupBy("size", "print1", "print2").agg(F.min("doc_id").alias("one"))
+    same = stored(same, "shingle-sets")
+    single = described.join(same.select("one"), F.col("doc_id") == F.col("one"), "left_semi")
 
+    # Signatures follow only to the few shingles that documents share.
     meetings = single.select("doc_id", "size", F.explode("first").alias("shingle"))
     counts = meetings.groupBy("shingle").agg(F.count(F.lit(1)).alias("_size")).filter("_size > 1")
-    met = in_parts(single.select("doc_id", "size", "signature", F.explode("first").alias("shingle")), "shingle", counts)
+    marks = described.select(F.col("doc_id").alias("_id"), "signature")
+    met = in_parts(meetings, "shingle", counts).join(marks, F.col("doc_id") == F.col("_id")).drop("_id")
     candidates = components(links(met, "shingle", similarity, exact=False))
 
     wanted = candidates.select(F.col("id").alias("_id"), F.col("component").alias("_group"))
@@ -116,11 +119,11 @@ def duplicate_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) -
     sizes = candidates.groupBy(F.col("component").alias("candidate")).agg(F.count(F.lit(1)).alias("_size"))
     final = components(links(in_parts(grouped, "candidate", sizes), "candidate", similarity, exact=True))
 
-    of_single = single.join(final, F.col("doc_id") == F.col("id"), "left").select(
-        F.col("size").alias("_size"), F.col("print1").alias("_print1"), F.col("print2").alias("_print2"), F.coalesce("component", "doc_id").alias("component_id")
+    of_set = same.join(final, F.col("one") == F.col("id"), "left").select(
+        F.col("size").alias("_size"), F.col("print1").alias("_print1"), F.col("print2").alias("_print2"), F.coalesce("component", "one").alias("component_id")
     )
     same_set = (F.col("size") == F.col("_size")) & (F.col("print1") == F.col("_print1")) & (F.col("print2") == F.col("_print2"))
-    grouped_docs = described.join(of_single, same_set).select(F.col("doc_id").alias("_id"), F.col("size").cast("bigint").alias("n_shingles"), "component_id")
+    grouped_docs = described.join(of_set, same_set).select(F.col("doc_id").alias("_id"), F.col("size").cast("bigint").alias("n_shingles"), "component_id")
     rest = docs.select("doc_id").join(grouped_docs, F.col("doc_id") == F.col("_id"), "left")
     return rest.select("doc_id", F.coalesce("n_shingles", F.lit(0).cast("bigint")).alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
