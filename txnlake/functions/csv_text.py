@@ -39,7 +39,7 @@ def unquote_all(tokens: Column) -> Column:
     return F.transform(
         tokens,
         lambda t: F.when(
-            t.rlike(r'(?s)^".*"$'),
+            t.rlike(r'(?s)^".*"\z'),
             F.regexp_replace(t.substr(F.lit(2), F.length(t) - F.lit(2)), '""', '"'),
         ).otherwise(t),
     )

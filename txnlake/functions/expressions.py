@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from txnlake.schema import NULL_TOKENS, REFUND_TRUE_TOKENS, STATUS_APPROVED, STATUS_DECLINED
 
 # Accepted event-time text: date, a space or 'T', time to the second, optional fraction.
-TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?\z"
 
 # Accepted amount text: a plain signed decimal, no exponent, separators or spaces.
-AMOUNT_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+AMOUNT_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 
 def null_tokens(c: Column, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:

@@ -87,16 +87,11 @@ def clean_ingested_since(raw: DataFrame, as_of: Instant = None, minutes: float =
 def clean_occurred_since(raw: DataFrame, as_of: Instant = None, hours: float = 24) -> DataFrame:
     """SILVER rows with ``txn_ts_utc >= as_of - hours``; inclusive, no upper bound.
 
-    The version is chosen before the event-time bound (a correction can move an
-    id out of the window). Only ids with some version in the window can qualify,
-    so RAW is first semi-joined to those ids. Adaptive execution broadcasts the
-    id set when its measured size allows and otherwise keeps a sort-merge join
-    whose ``txn_id`` partitioning the dedup window reuses.
+    The version is chosen before the event-time bound: a correction can move an
+    id out of the window.
     """
     cutoff = wall(as_of, hours=-hours)
-    in_window = raw.filter(F.col("txn_id").isNotNull() & (F.col("txn_ts_utc") >= cutoff)).select("txn_id")
-    candidates = raw.join(in_window, "txn_id", "left_semi")
-    return transactions_clean(candidates).filter(F.col("txn_ts_utc") >= cutoff)
+    return transactions_clean(raw).filter(F.col("txn_ts_utc") >= cutoff)
 
 
 def clean_known_at(raw: DataFrame, t: Instant) -> DataFrame:

@@ -36,7 +36,9 @@ def _instant_text(text: Column) -> Column:
 
 def parse_status(polls: DataFrame) -> DataFrame:
     """One typed row per poll, repeated polls kept, unreadable ones flagged."""
-    doc = F.try_parse_json("status_json")
+    # Inside brackets, text after the object makes the whole unreadable or a second item.
+    items = F.try_parse_json(F.concat(F.lit("["), "status_json", F.lit("]")))
+    doc = F.when(F.try_variant_get(items, "$[1]", "variant").isNull(), F.try_variant_get(items, "$[0]", "variant"))
     parsed = polls.select("polled_at", "pipe_name", doc.alias("_doc"))
     valid = F.col("_doc").isNotNull() & F.schema_of_variant("_doc").startswith("OBJECT")
 
@@ -53,7 +55,7 @@ def parse_status(polls: DataFrame) -> DataFrame:
             text(FILE_KEY).alias("last_file"),
             _instant_text(text(INGESTED_KEY)).alias("last_ingested_utc"),
             _instant_text(text(MESSAGE_KEY)).alias("last_msg_utc"),
-            F.when(F.col("is_valid"), F.try_variant_get("_doc", PENDING_KEY, "bigint")).alias("pending_files"),
+            F.when(text(PENDING_KEY).rlike(r"^-?\d+\z"), text(PENDING_KEY).try_cast("bigint")).alias("pending_files"),
         )
     )
 

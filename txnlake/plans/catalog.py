@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txnlake.functions.clock import Instant, to_utc_datetime
 from txnlake.plans.defaults import DEFAULT_AS_OF
+from txnlake.schema import RAW_SCHEMA
 from txnlake.session import use_utc, work_root
 from txnlake.sources.tables import RAW_TABLE, table_path
 
@@ -91,50 +92,45 @@ def _quote(path: str) -> str:
     return path.replace("\\", "\\\\").replace("'", "\\'")
 
 
-# Publications already made in this process: (session, RAW location, catalog root, clock).
-_PUBLISHED: set[tuple[int, str, str, str]] = set()
-
-
-def _published_rows(spark: SparkSession, as_of: Instant) -> DataFrame:
-    rows = [("raw", "transactions_raw", "table")] + [(layer, name, "view") for layer, name in view_definitions(as_of)]
-    return spark.createDataFrame(rows, "namespace string, name string, kind string")
-
-
-def _still_published(spark: SparkSession, key: tuple[int, str, str, str]) -> bool:
-    if key not in _PUBLISHED:
-        return False
-    return all(spark.catalog.tableExists(f"{layer}.{name}") for layer, name in [("raw", "transactions_raw"), *view_definitions(None)])
+def _location(spark: SparkSession, table: str) -> str | None:
+    found = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter("col_name = 'Location'").collect()
+    return found[0]["data_type"].rstrip("/").split(":", 1)[-1] if found else None
 
 
 def publish_layers(spark: SparkSession, raw_location: str, catalog_root: str, as_of: Instant = None) -> DataFrame:
     """Create the layer namespaces, the RAW table and the five views; returns what was published.
 
-    Republishing the same RAW location and clock in the same session is
-    skipped while every name is still present.
+    The RAW table has the fixed RAW columns and reads every Parquet file below its
+    location, so it takes plain files and the folders that loads write. Views on
+    the current clock (no ``as_of``) live in namespaces of their own, ``live_raw``,
+    ``live_silver`` and ``live_gold``, where a fixed clock never replaces them.
     """
     use_utc(spark)
-    key = (id(spark), raw_location, catalog_root, _clock(as_of))
-    if _still_published(spark, key):
-        return _published_rows(spark, as_of)
+    prefix = "live_" if as_of is None else ""
     for layer in LAYERS:
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer} LOCATION '{_quote(catalog_root)}/{layer}.db'")
-    existing = [t for t in spark.catalog.listTables("raw") if t.name == "transactions_raw"]
-    if existing and existing[0].tableType == "EXTERNAL":
-        current = spark.sql("DESCRIBE TABLE EXTENDED raw.transactions_raw").filter("col_name = 'Location'").collect()
-        if not current or current[0]["data_type"].rstrip("/").split(":", 1)[-1] != raw_location.rstrip("/").split(":", 1)[-1]:
-            spark.sql("DROP TABLE raw.transactions_raw")
-            existing = []
-    if not existing:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS raw.transactions_raw USING parquet LOCATION '{_quote(raw_location)}'")
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {prefix}{layer} LOCATION '{_quote(catalog_root)}/{prefix}{layer}.db'")
+    table = f"{prefix}raw.transactions_raw"
+    if spark.catalog.tableExists(table) and _location(spark, table) != raw_location.rstrip("/").split(":", 1)[-1]:
+        spark.sql(f"DROP TABLE {table}")
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_SCHEMA.fields)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
+        f"OPTIONS (recursiveFileLookup 'true') LOCATION '{_quote(raw_location)}'"
+    )
+    spark.catalog.refreshTable(table)
+    published = [(f"{prefix}raw", "transactions_raw", "table")]
     for (layer, name), body in view_definitions(as_of).items():
-        spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS {body}")
-    _PUBLISHED.add(key)
-    return _published_rows(spark, as_of)
+        body = body.replace("raw.transactions_raw", table).replace("silver.v_", f"{prefix}silver.v_")
+        spark.sql(f"CREATE OR REPLACE VIEW {prefix}{layer}.{name} AS {body}")
+        published.append((f"{prefix}{layer}", name, "view"))
+    return spark.createDataFrame(published, "namespace string, name string, kind string")
 
 
 def refresh_raw(spark: SparkSession) -> None:
     """Make rows appended to the RAW location since the last read visible to the views."""
-    spark.catalog.refreshTable("raw.transactions_raw")
+    for table in ("raw.transactions_raw", "live_raw.transactions_raw"):
+        if spark.catalog.tableExists(table):
+            spark.catalog.refreshTable(table)
 
 
 def publish_layer_views(spark: SparkSession, tables_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from txnlake.functions.clock import Instant
 from txnlake.plans.defaults import DEFAULT_AS_OF
 from txnlake.session import new_work_dir, use_utc
-from txnlake.sources.tables import RAW_TABLE
+from txnlake.sources.store import is_folder
+from txnlake.sources.tables import RAW_TABLE, table_path
 from txnlake.streaming.live import LiveLayers, start_live_layers
 
 
@@ -15,7 +16,10 @@ def _run(spark: SparkSession, tables_dir: str) -> LiveLayers:
     """Stream the RAW table through the live layers until every row is processed."""
     use_utc(spark)
     layers = LiveLayers(new_work_dir(spark, "live"))
-    query = start_live_layers(spark, tables_dir, layers, glob=f"{RAW_TABLE}.parquet", available_now=True)
+    table = table_path(tables_dir, RAW_TABLE)
+    # A stream reads folders; a table of one file is picked out of its folder by name.
+    root, glob = (table, None) if is_folder(spark, table) else (tables_dir, f"{RAW_TABLE}.parquet")
+    query = start_live_layers(spark, root, layers, glob=glob, available_now=True)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"live job failed: {query.exception()}")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.clock import Instant
 from txnlake.operators import audit, gold, status
-from txnlake.operators.clean import RAW_COLUMNS, transactions_clean
+from txnlake.operators.clean import RAW_COLUMNS, dedup_latest, transactions_clean
 from txnlake.plans.defaults import DEFAULT_AS_OF, DEFAULT_LOAD_AT
 from txnlake.plans.loading import LoadTargets, load_snapshot
 from txnlake.session import new_work_dir, use_utc
@@ -19,20 +19,24 @@ from txnlake.streaming.state import CleanStore
 BATCH_UNITS = {"load": None, "minute": "minute", "hour": "hour", "day": "day"}
 
 
-def load_batches(raw: DataFrame, unit: str = "load") -> list[tuple[str, DataFrame]]:
+def load_batches(raw: DataFrame, unit: str = "load", done: str | None = None) -> list[tuple[str, DataFrame]]:
     """RAW cut into consecutive batches of load instants, oldest first, with sortable labels.
 
-    Only the distinct batch keys are brought to the Spark driver (one per load, or
-    per hour or day); each batch stays a filtered DataFrame.
+    A batch is labelled with its last load instant, in UTC microseconds. ``done``
+    is the label of the last batch processed: only later loads follow, so loads
+    that arrive after a refresh form a batch of their own, also within the same
+    hour or day. One row for each batch reaches the Spark driver, and each batch
+    reads a plain range of ``ingested_at``.
     """
     trunc = BATCH_UNITS[unit]
     key = F.col("ingested_at") if trunc is None else F.date_trunc(trunc, "ingested_at")
-    keys = [r[0] for r in raw.select(key.alias("k")).distinct().orderBy("k").collect()]
-    out = []
-    for k in keys:
-        label = "load-" + k.strftime("%Y%m%dT%H%M%S%f")
-        out.append((label, raw.filter(key == F.lit(k))))
-    return out
+    at = F.col("ingested_at")
+    later = raw if done is None else raw.filter(at > F.timestamp_micros(F.lit(int(done.removeprefix("load-")))))
+    ranges = later.groupBy(key.alias("k")).agg(F.min(F.unix_micros(at)), F.max(F.unix_micros(at))).orderBy("k").collect()
+    return [
+        (f"load-{last:020d}", raw.filter(at.between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))))
+        for _, first, last in ranges
+    ]
 
 
 def refresh_revenue_per_minute(spark: SparkSession, raw: DataFrame, layers: LiveLayers, unit: str = "load") -> DataFrame:
@@ -43,9 +47,7 @@ def refresh_revenue_per_minute(spark: SparkSession, raw: DataFrame, layers: Live
     buckets in the SILVER store and the minutes its changes move.
     """
     done = layers.rollups.last_label(spark)
-    for label, batch in load_batches(raw, unit):
-        if done is not None and label <= done:
-            continue
+    for label, batch in load_batches(raw, unit, done):
         layers.apply(spark, batch, label)
     return layers.rollups.current(spark, "minute").orderBy("txn_minute")
 
@@ -76,12 +78,13 @@ def upsert_clean_from_landing(spark: SparkSession, tables_dir: str, load_at: Ins
 def change_feed(before_raw: DataFrame, batch: DataFrame) -> DataFrame:
     """SILVER changes caused by ``batch``: inserted and updated ids with old and new values.
 
-    Only ids present in the batch can change, so both sides are restricted to
-    them before the dedup.
+    Only ids present in the batch can change. The dedup comes first: it keeps one
+    row for each id before any shuffle, however often an id was sent.
     """
-    ids = batch.filter(F.col("txn_id").isNotNull()).select("txn_id")
-    before = transactions_clean(before_raw.join(ids, "txn_id", "left_semi"))
-    after = transactions_clean(before_raw.join(ids, "txn_id", "left_semi").unionByName(batch.select(*RAW_COLUMNS)))
+    ids = batch.filter(F.col("txn_id").isNotNull()).select("txn_id").distinct()
+    kept = dedup_latest(before_raw).join(ids, "txn_id", "left_semi").select(*RAW_COLUMNS)
+    before = transactions_clean(kept)
+    after = transactions_clean(kept.unionByName(batch.select(*RAW_COLUMNS)))
     old = before.select("txn_id", F.struct(*[F.col(c) for c in before.columns]).alias("old"))
     new = after.select("txn_id", F.struct(*[F.col(c) for c in after.columns]).alias("new"))
     pairs = new.join(old, "txn_id", "left").filter(~F.col("old").eqNullSafe(F.col("new")))

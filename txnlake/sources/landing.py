@@ -41,6 +41,8 @@ def relative_path(path: Column, root: str) -> Column:
     """A file URI as a path relative to the folder ``root``."""
     plain = root.split("://", 1)[-1].split(":", 1)[-1] if root.startswith("file:") else root.split("://", 1)[-1]
     plain = "/" + plain.strip("/")
+    # The path is a URI: a space reads %20 in it, while a plus sign stands for itself.
+    path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
     return F.regexp_replace(path, r"^.*?\Q" + plain + r"\E/", "")
 
 

@@ -8,13 +8,10 @@ the partition column never leaks into results.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnlake.functions.clock import Instant, to_utc_datetime
 from txnlake.sources.tables import conform
 
 BATCH_COLUMN = "load_batch"
@@ -28,10 +25,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def batch_label(load_at: Instant) -> str:
-    """A sortable partition label for one load."""
-    dt = to_utc_datetime(load_at) or datetime.now(timezone.utc)
-    return dt.strftime("%Y%m%dT%H%M%S%f")
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, such as a table of several part files."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
 
 
 def write_batch(df: DataFrame, location: str, label: str) -> None:
