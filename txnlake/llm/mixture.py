@@ -27,7 +27,7 @@ def n_words(text: Column) -> Column:
 
 def quality(text: Column) -> Column:
     """Square of the share of characters that are no odd signs, at least 0.05."""
-    share = F.length(F.translate(text, ODD_SIGNS, "")) / F.length(text)
+    share = F.try_divide(F.length(F.translate(text, ODD_SIGNS, "")), F.length(text))
     return F.greatest(F.coalesce(share * share, F.lit(0.0)), F.lit(0.05))
 
 
