@@ -22,9 +22,9 @@ from txnlake.llm.common import blocks, held_out, read_documents, sample_each, te
 
 UNKNOWN = "und"
 # The sample that the models learn from: documents for each language, characters of each.
-SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 300, 20_000
+SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 200, 5_000
 # Contexts of three bytes seen less often fall back to two bytes.
-LEAST_COUNT = 12
+LEAST_COUNT = 8
 # Bytes that the sample has most often keep a symbol of their own; 0 is the start of a text, 1 any other byte.
 SYMBOLS = 96
 
@@ -101,9 +101,9 @@ def learn(texts: list[str], languages: list[str]) -> LanguageModels:
         rows = row[before]
         longest = rows >= pairs
         counts = np.bincount((rows[longest] - pairs) * SYMBOLS + own[longest], minlength=len(kept) * SYMBOLS).reshape(-1, SYMBOLS)
-        tables.append(np.concatenate([table, predict_next(counts, table[kept % pairs])]))
-    bits = -np.log2(np.maximum(np.stack(tables, 2), 1e-12))
-    return LanguageModels(names, symbol, row, bits.astype(np.float32).reshape(-1, len(names)))
+        chances = np.concatenate([table, predict_next(counts, table[kept % pairs])])
+        tables.append(-np.log2(np.maximum(chances, 1e-12)).astype(np.float32))
+    return LanguageModels(names, symbol, row, np.stack(tables, 2).reshape(-1, len(names)))
 
 
 def code_lengths(texts: pa.Array, models: LanguageModels) -> np.ndarray:

@@ -26,7 +26,7 @@ from txnlake.llm.signature_tree import linked, signature
 from txnlake.llm.words import shingle_sets
 
 # A shingle among the first ones of more than one in so many documents counts as common.
-COMMON_SHARE = 5000
+COMMON_SHARE = 10_000
 
 
 def prefix_length(size: int, similarity: float) -> int:
@@ -52,14 +52,15 @@ def shingle_rows(docs: DataFrame, words: int, schema: str, row) -> DataFrame:
 
 
 def common_shingles(docs: DataFrame, words: int, similarity: float) -> np.ndarray:
-    """Shingles that stand first in many documents.
+    """Shingles that many documents hold among the first half of those that are compared.
 
+    They only decide the order in which documents meet, not which ones are similar.
     Their number is bounded by the length of a document's beginning times
     ``COMMON_SHARE``, however many documents there are.
     """
-    firsts = shingle_rows(docs, words, "doc_id bigint, first array<bigint>", lambda found: (found[: prefix_length(len(found), similarity)].view(np.int64),))
+    firsts = shingle_rows(docs, words, "doc_id bigint, first array<bigint>", lambda found: (found[: prefix_length(len(found), similarity) // 2 + 1].view(np.int64),))
     counts = firsts.select(F.explode("first").alias("shingle")).groupBy("shingle").agg(F.count(F.lit(1)).alias("documents"))
-    least = max(20, docs.count() // COMMON_SHARE)
+    least = max(10, docs.count() // COMMON_SHARE)
     return np.sort(counts.filter(F.col("documents") > least).select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
@@ -106,9 +107,9 @@ def duplicate_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) -
     single = described.join(same.select("one"), F.col("doc_id") == F.col("one"), "left_semi")
 
     # Signatures follow only to the few shingles that documents share.
-    meetings = single.select("doc_id", "size", F.explode("first").alias("shingle"))
+    meetings = single.select("doc_id", F.explode("first").alias("shingle"))
     counts = meetings.groupBy("shingle").agg(F.count(F.lit(1)).alias("_size")).filter("_size > 1")
-    marks = described.select(F.col("doc_id").alias("_id"), "signature")
+    marks = described.select(F.col("doc_id").alias("_id"), "size", "signature")
     met = in_parts(meetings, "shingle", counts).join(marks, F.col("doc_id") == F.col("_id")).drop("_id")
     candidates = components(links(met, "shingle", similarity, exact=False))
 
