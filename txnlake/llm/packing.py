@@ -23,7 +23,8 @@ def placed(tokens: DataFrame) -> DataFrame:
     totals = tokens.groupBy(F.col("part").alias("_part")).agg(F.sum("tokens").alias("_tokens"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select("_part", F.coalesce(F.sum("_tokens").over(earlier), F.lit(0)).alias("_start"))
-    joined = tokens.join(starts, F.col("part") == F.col("_part"))
+    # One small row for each task that tokenised; the ids themselves need no shuffle.
+    joined = tokens.join(F.broadcast(starts), F.col("part") == F.col("_part"))
     return joined.withColumn("place", F.col("_start") + F.col("before")).drop("_part", "_start")
 
 
