@@ -98,3 +98,10 @@ def test_mixes_and_health(raw):
     clean_recent = clean_ingested_since(raw, AS_OF, 10)
     per_minute = [(r.minute_bucket.minute, r.rows_last_10m) for r in health.ingest_per_minute(clean_recent, AS_OF, 10, "rows_last_10m").collect()]
     assert per_minute == [(59, 2), (58, 2), (55, 1), (50, 1)]
+
+
+def test_latest_clean_rows(raw):
+    newest = [(r.txn_id, r.status) for r in health.latest_clean_rows(raw, 5).collect()]
+    assert newest == [("t09", "approved"), ("t02", "DECLINED"), ("t08", "REFUNDED"), ("t01", "APPROVED"), ("t03", "REFUNDED")]
+    assert health.latest_clean_rows(raw, 100).count() == 11
+    assert health.latest_clean_rows(raw.limit(0), 5).count() == 0

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from txnlake.functions.clock import Instant, instant
 from txnlake.functions.expressions import ingest_minute
+from txnlake.operators.clean import transactions_clean
 from txnlake.schema import RAW_COLUMNS
 
 
@@ -49,6 +50,13 @@ def latest_raw_rows(raw: DataFrame, n: int = 10) -> DataFrame:
     return raw.orderBy(*order).limit(n).select("txn_id", "txn_ts_utc", "ingested_at", "status")
 
 
-def latest_clean_rows(clean: DataFrame, n: int = 10) -> DataFrame:
-    """The newest SILVER rows by ingest time, then id, both descending."""
-    return clean.orderBy(F.col("ingested_at").desc_nulls_last(), F.col("txn_id").desc_nulls_last()).limit(n)
+def latest_clean_rows(raw: DataFrame, n: int = 10) -> DataFrame:
+    """The newest SILVER rows by ingest time, then id, both descending.
+
+    Two columns give the ingest time of the ``n``-th newest id. Only RAW rows from
+    then on are deduplicated: they hold the kept version of every newer id.
+    """
+    newest = raw.filter(F.col("txn_id").isNotNull()).groupBy("txn_id").agg(F.max("ingested_at").alias("ingested_at"))
+    nth = newest.orderBy(F.col("ingested_at").desc_nulls_last()).limit(n).agg(F.min(F.unix_micros("ingested_at"))).first()[0]
+    recent = raw if nth is None else raw.filter(F.col("ingested_at") >= F.timestamp_micros(F.lit(nth)))
+    return transactions_clean(recent).orderBy(F.col("ingested_at").desc_nulls_last(), F.col("txn_id").desc_nulls_last()).limit(n)

@@ -67,7 +67,7 @@ def latest_raw_rows(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFr
 
 def latest_clean_rows(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The most recently ingested SILVER rows."""
-    return health.latest_clean_rows(transactions_clean(_raw(spark, tables_dir)), n)
+    return health.latest_clean_rows(_raw(spark, tables_dir), n)
 
 
 def ingest_status(spark: SparkSession, tables_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
