@@ -11,5 +11,8 @@ DEFAULT_AS_OF = "2025-03-10 00:00:00"
 # Load instant (UTC) stamped on rows loaded from the landing snapshot.
 DEFAULT_LOAD_AT = "2025-03-10 02:05:00"
 
+# Load instant (UTC) of files that were rewritten after the landing snapshot was loaded.
+DEFAULT_RELOAD_AT = "2025-03-10 02:15:00"
+
 # Past instant (UTC) at which the KPI card is reproduced from rows known then.
 DEFAULT_KNOWN_AT = "2025-03-09 12:00:00"

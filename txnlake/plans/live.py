@@ -36,6 +36,16 @@ def live_minute_rollup(spark: SparkSession, tables_dir: str, as_of: Instant = DE
     return _run(spark, tables_dir).minute_rollup(spark, as_of).orderBy("txn_minute")
 
 
+def live_merchant_minute_rollup(spark: SparkSession, tables_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
+    """Streaming GOLD breakdown: net revenue per merchant and minute over the 24 hours before ``as_of``."""
+    return _run(spark, tables_dir).minute_rollup(spark, as_of, "merchant_minute")
+
+
+def live_region_minute_rollup(spark: SparkSession, tables_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
+    """Streaming GOLD breakdown: net revenue per region and minute over the 24 hours before ``as_of``."""
+    return _run(spark, tables_dir).minute_rollup(spark, as_of, "region_minute")
+
+
 def live_kpis(spark: SparkSession, tables_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
     """Streaming KPI card read at ``as_of``."""
     return _run(spark, tables_dir).kpis(spark, as_of)

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlake.functions.clock import Instant
+from txnlake.functions.clock import Instant, to_utc_datetime
+from txnlake.functions.expressions import minute_of, net_amount
 from txnlake.operators import audit, gold, status
 from txnlake.operators.clean import RAW_COLUMNS, dedup_latest, transactions_clean
+from txnlake.plans.catalog import publish_layers, refresh_raw
 from txnlake.plans.defaults import DEFAULT_AS_OF, DEFAULT_LOAD_AT
-from txnlake.plans.loading import LoadTargets, load_snapshot
-from txnlake.session import new_work_dir, use_utc
-from txnlake.sources.tables import read_history, read_landing, read_raw, read_status
+from txnlake.plans.loading import LoadTargets, load_new_landing_files, load_snapshot
+from txnlake.session import new_work_dir, use_utc, work_root
+from txnlake.sources.store import write_batch
+from txnlake.sources.tables import read_history, read_landing, read_raw, read_rewrites, read_status
 from txnlake.streaming.live import LiveLayers
 from txnlake.streaming.state import CleanStore
 
@@ -75,6 +80,59 @@ def upsert_clean_from_landing(spark: SparkSession, tables_dir: str, load_at: Ins
     return store.read(spark)
 
 
+def silver_upsert_replay(spark: SparkSession, tables_dir: str, load_at: Instant = DEFAULT_LOAD_AT) -> DataFrame:
+    """Merge the landing load into stored SILVER twice; returns what each merge changed.
+
+    The second merge has a label of its own, so it compares all rows again
+    instead of reading the first one's change log.
+    """
+    use_utc(spark)
+    root = new_work_dir(spark, "silver-replay")
+    store = CleanStore(f"{root}/silver")
+    store.seed(spark, read_raw(spark, tables_dir))
+    loaded = load_snapshot(spark, read_landing(spark, tables_dir), LoadTargets.under(root), load_at)
+    first, second = [
+        store.merge(spark, loaded.rows, f"{loaded.label}-{n}").select(
+            F.lit(n).alias("merge_no"),
+            "txn_id",
+            F.when(F.col("old").isNull(), "insert").otherwise("update").alias("change"),
+            *[F.col(f"{side}.status").alias(f"{side}_status") for side in ("old", "new")],
+            *[
+                net_amount(F.col(f"{side}.amount_usd"), F.col(f"{side}.is_refund")).cast("decimal(12,2)").alias(f"{side}_amount_net_usd")
+                for side in ("old", "new")
+            ],
+            *[minute_of(F.col(f"{side}.txn_ts_utc")).alias(f"{side}_txn_minute") for side in ("old", "new")],
+        )
+        for n in (1, 2)
+    ]
+    return first.unionByName(second)
+
+
+def landing_to_dashboard(spark: SparkSession, tables_dir: str, load_at: Instant = DEFAULT_LOAD_AT) -> DataFrame:
+    """Load two landing snapshots, ten minutes apart, and read the GOLD views over the result.
+
+    The views are published before the loads and show them all the same.
+    """
+    use_utc(spark)
+    targets = LoadTargets.under(new_work_dir(spark, "landing-to-dashboard"))
+    later = to_utc_datetime(load_at) + timedelta(minutes=10)
+    write_batch(read_raw(spark, tables_dir), targets.raw, "stored")
+    publish_layers(spark, targets.raw, f"{work_root(spark)}/txnlake/catalog", later)
+    history = read_history(spark, tables_dir)
+    load_new_landing_files(spark, read_landing(spark, tables_dir), history, targets, load_at)
+    load_new_landing_files(spark, read_rewrites(spark, tables_dir), history, targets, later)
+    refresh_raw(spark)
+
+    def shown(view: str, group: str = "CAST(NULL AS STRING)", minute: str = "txn_minute", suffix: str = "") -> DataFrame:
+        return spark.table(f"gold.{view}").selectExpr(
+            f"'{view}' view_name", f"{group} group_value", f"{minute} txn_minute", f"txn_count{suffix} txn_count", f"amount_net_usd{suffix} amount_net_usd"
+        )
+
+    card = shown("v_kpis_60m", minute="CAST(NULL AS TIMESTAMP_NTZ)", suffix="_60m")
+    minutes = shown("v_revenue_per_minute_24h").unionByName(shown("v_merchant_minute_24h", "merchant"))
+    return card.unionByName(minutes).unionByName(shown("v_region_minute_24h", "region"))
+
+
 def change_feed(before_raw: DataFrame, batch: DataFrame) -> DataFrame:
     """SILVER changes caused by ``batch``: inserted and updated ids with old and new values.
 

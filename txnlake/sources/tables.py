@@ -11,6 +11,7 @@ from txnlake.schema import AUDIT_SCHEMA, LANDING_SCHEMA, RAW_SCHEMA
 
 RAW_TABLE = "transactions_raw"
 LANDING_TABLE = "landing_files"
+REWRITES_TABLE = "landing_rewrites"
 HISTORY_TABLE = "copy_history"
 STATUS_TABLE = "pipe_status"
 
@@ -38,6 +39,11 @@ def read_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conform(read_table(spark, tables_dir, LANDING_TABLE), LANDING_SCHEMA)
 
 
+def read_rewrites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A later landing snapshot: files added or rewritten since, in the same form."""
+    return conform(read_table(spark, tables_dir, REWRITES_TABLE), LANDING_SCHEMA)
+
+
 def read_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load history: one row per file load."""
     return conform(read_table(spark, tables_dir, HISTORY_TABLE), AUDIT_SCHEMA)
