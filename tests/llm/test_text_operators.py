@@ -60,6 +60,27 @@ def test_repeats_equal_brute_force(spark, docs):
         assert (row.n_bytes, row.n_removed, row.n_spans, bytes(row.kept)) == (len(text), int(gone.sum()), spans, kept), row.doc_id
 
 
+@pytest.mark.parametrize("texts_each", [1, 10_000])
+def test_one_line_between_many_different_texts(spark, texts_each):
+    """A shared line shorter than a passage is no repeat, in 10,000 documents or in one; a shared passage is."""
+    draw = random.Random(8)
+    line, passage = ("".join(draw.choices("klmnopqrst", k=size)) for size in (100, 250))
+    around = lambda: "".join(draw.choices("abcdefghij", k=150))
+    parts = [around() + line + around() for _ in range(10_000)]
+    rows = [(i, "".join(parts[i : i + texts_each])) for i in range(0, 10_000, texts_each)]
+    rows += [(20_000 + i, around() + line + passage + around()) for i in range(2)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    removed = {r.doc_id: r.n_removed for r in repeats.remove_repeats(table).filter("n_removed > 0").collect()}
+    assert removed == {20_000: 350, 20_001: 350}
+
+
+def test_repeated_windows_of_long_data():
+    draw = np.random.default_rng(3)
+    contents = [draw.integers(0, 256, 300, np.uint8).tobytes() for _ in range(4000)]
+    found = repeats.repeated_windows([*contents, contents[0]], np.full(4001, 101))
+    assert found.reshape(-1, 101).all(1).nonzero()[0].tolist() == [0, 4000] and found.sum() == 202
+
+
 @pytest.mark.parametrize("words,similarity", [(3, 0.9), (5, 0.8)])
 def test_near_duplicates_equal_brute_force(docs, words, similarity):
     sets = {}

@@ -101,14 +101,14 @@ def blocks(bounds: np.ndarray, overlap: int = 0, cut: Callable[[int, int], int]
         first += 1
 
 
-def in_parts(rows: DataFrame, key: str, sizes: DataFrame, most: int = 4000) -> DataFrame:
+def in_parts(rows: DataFrame, key: str, sizes: DataFrame, most: int = 4000, by: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``rows`` with ``part`` and ``other``, which cut each group of ``key`` into bounded tasks.
 
     ``sizes`` has the number of rows, ``_size``, of each group. One of more than
-    ``most`` rows is cut by a hash of the document, and every two parts meet.
+    ``most`` rows is cut by a hash of the columns ``by``, and every two parts meet.
     """
     parts = F.ceil(F.col("_size") / most).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), parts).cast("int")
+    own = F.pmod(F.xxhash64(*by), parts).cast("int")
     cells = F.transform(F.sequence(F.lit(0), parts - 1), lambda n: F.struct(F.least(own, n).alias("part"), F.greatest(own, n).alias("other")))
     sized = rows.join(sizes.select(F.col(key).alias("_key"), "_size"), F.col(key) == F.col("_key"))
     return sized.withColumn("_cell", F.explode(cells)).select(*rows.columns, "_cell.part", "_cell.other")

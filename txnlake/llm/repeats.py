@@ -19,12 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.llm.anchors import WINDOW, stretches
-from txnlake.llm.common import in_parts, let, read_documents, stored, text_bytes, whole_groups
+from txnlake.llm.common import blocks, in_parts, let, read_documents, stored, text_bytes, whole_groups
 from txnlake.llm.suffixes import suffix_order
 from txnlake.llm.words import running_hash, span_hash
 
-# Bytes whose suffixes are sorted together, and stretches of one anchor that meet in one task.
-SHARD_BYTES, GROUP_STRETCHES = 1_000_000, 2500
+# Bytes whose suffixes are sorted together, and stretches in a part of one anchor's group. Two parts
+# meet, and a stretch has at most 336 bytes, so they fit a shard.
+SHARD_BYTES, GROUP_STRETCHES = 1_000_000, 1200
 STRETCH_SCHEMA = "doc_id bigint, start bigint, windows int, anchor bigint, content bigint"
 
 
@@ -41,6 +42,15 @@ def cut(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").filter(F.octet_length("text") >= WINDOW).mapInArrow(measure, STRETCH_SCHEMA)
 
 
+def window_hashes(data: np.ndarray) -> np.ndarray:
+    """Hash of the window that begins at each byte, for data of any length."""
+    hashes = np.zeros(len(data), np.uint64)
+    for _, (start, end) in blocks(np.array([0, len(data)]), overlap=WINDOW - 1):
+        places = np.arange(end - start - WINDOW + 1)
+        hashes[start : end - WINDOW + 1] = span_hash(running_hash(data[start:end]), places, places + WINDOW)
+    return hashes
+
+
 def repeated_windows(contents: list[bytes], windows: np.ndarray) -> np.ndarray:
     """For each window of all contents in a row, whether an equal one starts elsewhere among them."""
     data = np.frombuffer(b"".join(contents), np.uint8)
@@ -51,7 +61,7 @@ def repeated_windows(contents: list[bytes], windows: np.ndarray) -> np.ndarray:
     is_start[starts] = True
     order = suffix_order(data.astype(np.int64) + 1)
     order = order[is_start[order]]
-    hashes = span_hash(running_hash(data), order, order + WINDOW)
+    hashes = window_hashes(data)[order]
     same = hashes[1:] == hashes[:-1]
     repeated = np.zeros(len(data), bool)
     repeated[order[1:][same]] = repeated[order[:-1][same]] = True
@@ -65,9 +75,13 @@ def find_edges(open_stretches: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, edges in whole_groups(batches, keys):
             sizes = np.concatenate([[0], np.cumsum(table["windows"].to_numpy() + WINDOW - 1)])[edges]
+            # Parts of one anchor hold the same stretches again, which must not be compared with themselves.
+            anchors = table["anchor"].to_numpy()[edges[:-1]]
+            again = np.append(np.flatnonzero(anchors[1:] == anchors[:-1]) + 1, len(anchors))
             at = 0
             while at < len(edges) - 1:
                 to = max(int(np.searchsorted(sizes, sizes[at] + SHARD_BYTES, side="right")) - 1, at + 1)
+                to = min(to, int(again[np.searchsorted(again, at, side="right")]))
                 yield ranges(table.slice(edges[at], edges[to] - edges[at]))
                 at = to
 
@@ -113,7 +127,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text").join(by_doc, F.col("doc_id") == F.col("_id"), "left")
     pieces_of = let(F.col("text").cast("binary"), lambda data: F.transform("_found", lambda s: piece(data, s)))
     opened = texts.select("doc_id", F.explode_outer(pieces_of).alias("_piece")).select("doc_id", "_piece.*").filter("anchor is not null")
-    return whole.unionByName(find_edges(in_parts(opened, "anchor", unclear, GROUP_STRETCHES)))
+    return whole.unionByName(find_edges(in_parts(opened, "anchor", unclear, GROUP_STRETCHES, by=("doc_id", "start"))))
 
 
 def kept_bytes(text: Column, ranges: Column) -> Column:
