@@ -167,6 +167,18 @@ def test_pseudonyms_keep_formats_and_can_be_undone(spark):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_card_numbers_beside_other_digits(spark):
+    # Made-up card numbers with a security code, a count or both beside them.
+    cards = ["4111 1111 1111 1111", "4111-1111-1111-1111", "4012888888881881", "3782 822463 10005"]
+    framed = [(before, card, after) for card in cards for before, after in (("", " 123"), ("12 ", ""), ("1 ", " 27"), ("", " 7"), ("124 ", ""))]
+    table = spark.createDataFrame([(b, c, a, f"card {b}{c}{a}.") for b, c, a in framed], "before string, card string, after string, text string")
+    for key in ("k", "l", "m"):
+        new = table.withColumn("new", pii.pseudonymise(F.col("text"), key)["text"]).cache()
+        for r in new.withColumn("back", pii.pseudonymise(F.col("new"), key, inverse=True)["text"]).collect():
+            assert r.card not in r.new and r.back == r.text
+            assert r.new.startswith(f"card {r.before}") and r.new.endswith(f"{r.after}.")
+
+
 def test_language_on_documents_not_learned_from(spark, sf001):
     docs = read_documents(spark, sf001)
     found = language.predicted_languages(spark, sf001).join(docs.select("doc_id", "lang"), "doc_id").filter("held_out")

@@ -162,6 +162,51 @@ def other_card(value: Column, key: str, inverse: bool) -> Column:
     return let(permute_characters(body, key, inverse), checked)
 
 
+def card_inside(value: Column) -> Column:
+    """The longest valid card number made of whole digit groups of ``value``: its ``size``, ``place`` and ``text``.
+
+    ``place`` is minus its first position, so that of two equally long ones the first counts. Null if there is none.
+    """
+    padded = F.concat(F.lit(" "), value, F.lit(" "))
+    is_gap = lambda i: F.substring(padded, i, F.lit(1)).isin(" ", "-")
+    places = F.sequence(F.lit(1), F.length(value))
+
+    def span(start: Column, end: Column) -> Column:
+        text = F.substring(value, start, end - start + 1)
+        return F.struct(F.length(F.regexp_replace(text, "[ -]", "")).alias("size"), (-start).alias("place"), text.alias("text"))
+
+    ends = F.filter(places, lambda i: is_gap(i + 2))
+    spans = F.flatten(F.transform(F.filter(places, is_gap), lambda start: F.transform(F.filter(ends, lambda end: end > start), lambda end: span(start, end))))
+    return F.array_max(F.filter(spans, lambda s: (s["size"] >= 13) & (luhn_sum(F.regexp_replace(s["text"], "[ -]", "")) % 10 == 0)))
+
+
+def other_card_inside(value: Column, key: str, inverse: bool) -> Column:
+    """``value`` with the card number among its digit groups replaced; itself if it has none.
+
+    New digits may form another valid number with the groups beside them. They are
+    replaced again until the card number is found where it was, so that it can be undone.
+    """
+
+    def replaced(card: Column) -> Column:
+        start, length = -card["place"], F.length(card["text"])
+
+        def again(state: Column, _: Column) -> Column:
+            old = state["text"]
+            new = F.concat(F.substring(old, F.lit(1), start - 1), other_card(F.substring(old, start, length), key, inverse), F.substring(old, start + length, F.length(old)))
+
+            def checked(text: Column) -> Column:
+                found = card_inside(text)
+                same = (found["place"] == card["place"]) & (found["size"] == card["size"])
+                return F.struct(text.alias("text"), F.coalesce(same, F.lit(False)).alias("done"))
+
+            return F.when(state["done"], state).otherwise(let(new, checked))
+
+        first = F.struct(value.alias("text"), F.lit(False).alias("done"))
+        return F.when(card.isNull(), value).otherwise(F.aggregate(F.sequence(F.lit(1), F.lit(100)), first, again, lambda state: state["text"]))
+
+    return let(card_inside(value), replaced)
+
+
 def other_iban(value: Column, key: str, inverse: bool) -> Column:
     """Country and check digits frame the account, which is permuted."""
     plain = F.replace(value, F.lit(" "), F.lit(""))
@@ -195,7 +240,7 @@ def pseudonym(value: Column, key: str, inverse: bool = False) -> Column:
         .when(value.rlike(f"^(?:{DATE})$"), other_date(value, key, inverse))
         .when(is_iban, F.when(valid_iban, other_iban(value, key, inverse)).otherwise(value))
         .when(is_card & luhn, other_card(value, key, inverse))
-        .when(is_card & ~value.startswith("+"), value)
+        .when(is_card & ~value.startswith("+"), other_card_inside(value, key, inverse))
         .otherwise(other_number(value, key, inverse))
     )
 
