@@ -98,6 +98,19 @@ def test_near_duplicates_equal_brute_force(docs, words, similarity):
     assert got == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_one_of_each_near_duplicate(spark):
+    """Repeated rows stay once, documents without an id are compared like others."""
+    draw = random.Random(2)
+    one, two, three, four, five = (" ".join(draw.choices(WORDS, k=120)) for _ in range(5))
+    rows = [(3, one), (3, one), (1, two), (1, two), (2, two + " end"), (2, two + " end"), (None, three), (None, three), (None, one + " end"), (None, four), (None, four + " end"), (5, five), (6, None), (6, None)]
+    table = spark.createDataFrame([(i, t, 7) for i, t in rows], "doc_id bigint, text string, extra int").repartition(3)
+    kept = near_duplicates.without_near_duplicates(table)
+    assert kept.schema == table.schema
+    found = Counter((r.doc_id, r.text) for r in kept.collect())
+    fours = [found.pop((None, text), 0) for text in (four, four + " end")]
+    assert sorted(fours) == [0, 1] and found == Counter([(3, one), (1, two), (None, three), (5, five), (6, None)])
+
+
 def test_packing_gives_back_every_id(docs):
     tokenizers = pytest.importorskip("tokenizers")
     tokenizer = tokenizers.Tokenizer.from_file(tokenizer_path().replace(".tiktoken", ".json"))

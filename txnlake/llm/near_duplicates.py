@@ -132,10 +132,27 @@ def duplicate_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) -
     return rest.select("doc_id", F.coalesce("n_shingles", F.lit(0).cast("bigint")).alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def distinct_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with an ``_id`` for every row, and rows that repeat id and text only once.
+
+    A document without an id gets one from its text, above all usual ids. Only
+    rows whose id occurs again are shuffled with their texts.
+    """
+    of_text = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
+    named = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("bigint"), of_text))
+    often = named.groupBy(F.col("_id").alias("_often")).agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1").select("_often")
+    often = stored(often, "repeated-ids")
+    is_often = F.col("_id") == F.col("_often")
+    once = stored(named.join(often, is_often, "left_semi").dropDuplicates(["_id", "text"]), "repeated-documents")
+    return named.join(often, is_often, "left_anti").unionByName(once)
+
+
 def without_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """One document of each group, the one with the smallest id."""
-    kept = duplicate_groups(docs, words, similarity).filter(F.col("component_id") == F.col("doc_id")).select(F.col("doc_id").alias("_id"))
-    return docs.join(kept, F.col("doc_id") == F.col("_id"), "left_semi")
+    """One document of each group, the one with the smallest id; those without an id come last."""
+    rows = distinct_rows(docs)
+    groups = duplicate_groups(rows.select(F.col("_id").alias("doc_id"), "text"), words, similarity)
+    kept = groups.filter(F.col("component_id") == F.col("doc_id")).select(F.col("doc_id").alias("_kept"))
+    return rows.join(kept, F.col("_id") == F.col("_kept"), "left_semi").select(*docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
