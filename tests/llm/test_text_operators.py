@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from txnlake.llm import language, mixture, near_duplicates, packing, pii, repeats, toxicity, training_order
-from txnlake.llm.common import read_documents
+from txnlake.llm.common import read_documents, sample_each
 from txnlake.llm.suffixes import suffix_order
 from txnlake.llm.tokens import tokenizer_path
 
@@ -192,6 +192,14 @@ def test_card_numbers_beside_other_digits(spark):
             assert r.new.startswith(f"card {r.before}") and r.new.endswith(f"{r.after}.")
 
 
+def test_samples_leave_texts_where_they_are(spark):
+    table = spark.createDataFrame([(i, "en" if i % 50 else "de", "text") for i in range(5000)], "doc_id bigint, lang string, text string")
+    sample = sample_each(table, "lang", 100)
+    assert "SortMergeJoin" not in sample._jdf.queryExecution().executedPlan().toString()
+    counts = {r.lang: r["count"] for r in sample.groupBy("lang").count().collect()}
+    assert counts["de"] == 100 and 60 < counts["en"] < 140
+
+
 def test_language_on_documents_not_learned_from(spark, sf001):
     docs = read_documents(spark, sf001)
     found = language.predicted_languages(spark, sf001).join(docs.select("doc_id", "lang"), "doc_id").filter("held_out")

@@ -53,11 +53,12 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def sample_each(df: DataFrame, key: str, rows: int, seed: str = "sample") -> DataFrame:
     """About ``rows`` rows for each value of ``key``, chosen by a hash of doc_id.
 
-    Only the counts are gathered, so one very frequent value costs nothing more.
+    Only the counts, one row for each value, go to all tasks. Rows stay where they
+    are, so one very frequent value costs nothing more.
     """
     counts = df.groupBy(F.col(key).alias("_value")).agg(F.count(F.lit(1)).alias("_rows"))
     chosen = unit_hash(seed, "doc_id") * F.col("_rows") < rows
-    return df.join(counts, F.col(key) == F.col("_value")).filter(chosen).drop("_value", "_rows")
+    return df.join(F.broadcast(counts), F.col(key) == F.col("_value")).filter(chosen).drop("_value", "_rows")
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
