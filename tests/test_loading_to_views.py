@@ -80,7 +80,7 @@ def test_stream_loads_old_files_and_never_reloads(spark, scratch_dir):
 
 def test_refresh_takes_loads_later_the_same_day(spark, scratch_dir, sf0001):
     raw = spark.read.parquet(f"{sf0001}/transactions_raw.parquet").select(*RAW_SCHEMA.names)
-    layers, whole = LiveLayers(f"{scratch_dir}/x", buckets=4), LiveLayers(f"{scratch_dir}/y", buckets=4)
+    layers, whole = LiveLayers(f"{scratch_dir}/x"), LiveLayers(f"{scratch_dir}/y")
     refresh_revenue_per_minute(spark, raw.filter("ingested_at < timestamp '2025-03-09 12:00:00'"), layers, "day")
     resumed = refresh_revenue_per_minute(spark, raw, layers, "day").collect()
     assert resumed == refresh_revenue_per_minute(spark, raw, whole, "day").collect()

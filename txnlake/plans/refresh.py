@@ -48,8 +48,8 @@ def refresh_revenue_per_minute(spark: SparkSession, raw: DataFrame, layers: Live
     """Bring the stored per-minute revenue up to date, one load batch at a time.
 
     Batches already processed (by label) are skipped, so a stopped refresh
-    resumes after its last completed batch. Each batch touches only its ids'
-    buckets in the SILVER store and the minutes its changes move.
+    resumes after its last completed batch. Each batch adds its own changes to the
+    SILVER store and to the totals of the minutes they touch.
     """
     done = layers.rollups.last_label(spark)
     for label, batch in load_batches(raw, unit, done):
