@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from txnlake.operators import gold, health
+from txnlake.operators import clean, gold, health
 from txnlake.operators.clean import clean_ingested_since, clean_occurred_since, transactions_clean
 from txnlake.schema import RAW_SCHEMA
 
@@ -105,3 +105,27 @@ def test_latest_clean_rows(raw):
     assert newest == [("t09", "approved"), ("t02", "DECLINED"), ("t08", "REFUNDED"), ("t01", "APPROVED"), ("t03", "REFUNDED")]
     assert health.latest_clean_rows(raw, 100).count() == 11
     assert health.latest_clean_rows(raw.limit(0), 5).count() == 0
+
+
+@pytest.mark.parametrize("most_ahead", [1000, 0])
+def test_last_day_reads_no_older_versions(spark, monkeypatch, most_ahead):
+    """Only ids dated ahead of their load bring in rows from before the window."""
+    monkeypatch.setattr(clean, "MOST_AHEAD", most_ahead)
+    day = lambda d, hour=12: dt.datetime(2025, 3, d, hour)
+    made_up = [
+        ("old", day(1), day(1)),
+        ("late", day(1), day(9, 20)),
+        ("ahead", day(9, 5), day(2)),
+        ("ahead then corrected", day(9, 5), day(2)),
+        ("ahead then corrected", day(3), day(4)),
+        ("moved out", day(9, 5), day(9, 6)),
+        ("moved out", day(5), day(9, 7)),
+        ("in", day(9, 5), day(9, 6)),
+        ("in", day(9, 5), day(1)),
+        (None, day(9, 5), day(1)),
+    ]
+    raw = spark.createDataFrame([(i, ts, "C", "R", "m", "CARD", "USD", None, "APPROVED", False, at) for i, ts, at in made_up], RAW_SCHEMA)
+    needed = clean.versions_since(raw, "2025-03-10 00:00:00", 24)
+    assert "old" not in {r.txn_id for r in needed.collect()}
+    kept = clean.clean_occurred_since(raw, "2025-03-10 00:00:00", 24)
+    assert sorted(r.txn_id for r in kept.collect()) == ["ahead", "in"]

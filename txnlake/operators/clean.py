@@ -13,6 +13,8 @@ NULL ids are filtered before the shuffle (the filter reaches the Parquet scan).
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ from txnlake.schema import CLEAN_COLUMNS, RAW_COLUMNS
 # Columns that break ties between versions loaded at the same instant, in table order.
 TIE_COLUMNS = tuple(c for c in RAW_COLUMNS if c not in ("txn_id", "ingested_at"))
 
+# Transactions dated ahead of their load that are looked up by value; beyond that, by a join.
+MOST_AHEAD = 1000
+
 
 def version_order(descending: bool = True) -> list[Column]:
     """Order of the versions of one id: ingest time, then the other columns.
@@ -84,14 +89,38 @@ def clean_ingested_since(raw: DataFrame, as_of: Instant = None, minutes: float =
     return transactions_clean(raw.filter(F.col("ingested_at") >= cutoff))
 
 
+def versions_since(raw: DataFrame, as_of: Instant = None, hours: float = 24) -> DataFrame:
+    """The RAW rows that decide which transactions occurred since ``as_of - hours``.
+
+    These are the rows loaded since then. If an earlier load holds an event of the
+    window, it came before its own time; then all versions of its id count too. There are few
+    such ids, and those are looked up by value. So the dedup doesn't grow with the history.
+
+    Exact: any other id with an event in the window has it in a recent row, and its kept
+    version was loaded no earlier. Without ``as_of``, the window ends now.
+    """
+    as_of = as_of or datetime.now(timezone.utc)
+    loaded = F.col("ingested_at") >= instant(as_of, hours=-hours)
+    older = raw.filter(~loaded)
+    ahead = older.filter((F.col("txn_ts_utc") >= wall(as_of, hours=-hours)) & F.col("txn_id").isNotNull())
+    ahead = ahead.groupBy("txn_id").agg(F.min(F.unix_micros("ingested_at")).alias("first_load"))
+    found = ahead.limit(MOST_AHEAD + 1).collect()
+    if not found:
+        return raw.filter(loaded)
+    if len(found) <= MOST_AHEAD:
+        first = F.timestamp_micros(F.lit(min(row.first_load for row in found)))
+        return raw.filter((F.col("ingested_at") >= first) & (loaded | F.col("txn_id").isin([row.txn_id for row in found])))
+    return raw.filter(loaded).unionByName(older.join(ahead, "txn_id", "left_semi"))
+
+
 def clean_occurred_since(raw: DataFrame, as_of: Instant = None, hours: float = 24) -> DataFrame:
     """SILVER rows with ``txn_ts_utc >= as_of - hours``; inclusive, no upper bound.
 
     The version is chosen before the event-time bound: a correction can move an
     id out of the window.
     """
-    cutoff = wall(as_of, hours=-hours)
-    return transactions_clean(raw).filter(F.col("txn_ts_utc") >= cutoff)
+    as_of = as_of or datetime.now(timezone.utc)
+    return transactions_clean(versions_since(raw, as_of, hours)).filter(F.col("txn_ts_utc") >= wall(as_of, hours=-hours))
 
 
 def clean_known_at(raw: DataFrame, t: Instant) -> DataFrame:

@@ -38,7 +38,7 @@ FROM (
              currency DESC NULLS LAST, amount_usd DESC NULLS LAST, status DESC NULLS LAST,
              is_refund DESC NULLS LAST) AS version_rank
   FROM raw.transactions_raw
-  WHERE txn_id IS NOT NULL
+  WHERE txn_id IS NOT NULL{versions}
 ) AS ranked
 WHERE version_rank = 1
 """
@@ -57,14 +57,22 @@ SELECT count(*) AS txn_count_60m,
        CASE WHEN count(*) = 0 THEN 0.0 ELSE CAST(sum(is_declined_int) AS DOUBLE) / count(*) END AS decline_rate_60m,
        min(ingested_at) AS window_start_utc,
        max(ingested_at) AS window_end_utc
-FROM silver.v_transactions_clean
-WHERE ingested_at >= {clock} - INTERVAL 60 MINUTES
+FROM ({clean}) AS clean
 """
 
+# Rows loaded in the last hour decide which transactions were loaded then.
+LAST_HOUR_SQL = " AND ingested_at >= {clock} - INTERVAL 60 MINUTES"
+
+# The kept version of a transaction is loaded no earlier than any other one. So
+# rows from before the first load that holds an event of the window can't be kept in it.
+LAST_DAY_SQL = """ AND ingested_at >= (
+    SELECT min(ingested_at) FROM raw.transactions_raw
+    WHERE txn_ts_utc >= CAST({clock} - INTERVAL 24 HOURS AS TIMESTAMP_NTZ))"""
+
 # GOLD: net revenue and count per event minute over 24 hours, optionally per dimension.
 MINUTE_VIEW_SQL = """
 SELECT {dims}txn_minute, CAST(sum(amount_net_usd) AS DECIMAL(22,2)) AS amount_net_usd, count(*) AS txn_count
-FROM silver.v_transactions_clean
+FROM ({clean}) AS clean
 WHERE txn_ts_utc >= CAST({clock} - INTERVAL 24 HOURS AS TIMESTAMP_NTZ)
 GROUP BY {dims}txn_minute
 """
@@ -78,13 +86,15 @@ def _clock(as_of: Instant) -> str:
 
 
 def view_definitions(as_of: Instant = None) -> dict[tuple[str, str], str]:
+    """The views' SQL. GOLD views bound the load time below the dedup, where the bound reaches the files."""
     clock = _clock(as_of)
+    hour, day = [SILVER_VIEW_SQL.format(versions=rows.format(clock=clock)) for rows in (LAST_HOUR_SQL, LAST_DAY_SQL)]
     return {
-        ("silver", "v_transactions_clean"): SILVER_VIEW_SQL,
-        ("gold", "v_kpis_60m"): KPIS_60M_VIEW_SQL.format(clock=clock),
-        ("gold", "v_revenue_per_minute_24h"): MINUTE_VIEW_SQL.format(dims="", clock=clock) + "ORDER BY txn_minute",
-        ("gold", "v_merchant_minute_24h"): MINUTE_VIEW_SQL.format(dims="merchant, ", clock=clock),
-        ("gold", "v_region_minute_24h"): MINUTE_VIEW_SQL.format(dims="region, ", clock=clock),
+        ("silver", "v_transactions_clean"): SILVER_VIEW_SQL.format(versions=""),
+        ("gold", "v_kpis_60m"): KPIS_60M_VIEW_SQL.format(clean=hour),
+        ("gold", "v_revenue_per_minute_24h"): MINUTE_VIEW_SQL.format(dims="", clean=day, clock=clock) + "ORDER BY txn_minute",
+        ("gold", "v_merchant_minute_24h"): MINUTE_VIEW_SQL.format(dims="merchant, ", clean=day, clock=clock),
+        ("gold", "v_region_minute_24h"): MINUTE_VIEW_SQL.format(dims="region, ", clean=day, clock=clock),
     }
 
 
@@ -120,7 +130,7 @@ def publish_layers(spark: SparkSession, raw_location: str, catalog_root: str, as
     spark.catalog.refreshTable(table)
     published = [(f"{prefix}raw", "transactions_raw", "table")]
     for (layer, name), body in view_definitions(as_of).items():
-        body = body.replace("raw.transactions_raw", table).replace("silver.v_", f"{prefix}silver.v_")
+        body = body.replace("raw.transactions_raw", table)
         spark.sql(f"CREATE OR REPLACE VIEW {prefix}{layer}.{name} AS {body}")
         published.append((f"{prefix}{layer}", name, "view"))
     return spark.createDataFrame(published, "namespace string, name string, kind string")
