@@ -10,6 +10,7 @@ import pytest
 
 from tests.conftest import data_root
 from txnlake.plans import loading
+from txnlake.sources import store
 from txnlake.sources.landing import landing_records, load_audit, read_folder_lines, records_from_lines, typed_rows
 
 LOAD_AT = dt.datetime(2025, 3, 10, 2, 5)
@@ -247,3 +248,50 @@ def test_dirty_folder_audit(spark, scratch_dir):
     assert {r.ingested_at for r in result.rows.collect()} == {dt.datetime(2024, 1, 2, 12, 0)}
     rejected = {(r.file_name, r.line_number, r.field_count) for r in result.rejected.collect()}
     assert rejected == {("dirty.csv", 4, 3), ("all_bad.csv", 2, 3)}
+
+
+def landing_snapshot(spark):
+    """A made-up landing file with one good and one malformed record."""
+    text = "H\nx1,2024-01-02 11:00:00,US-EAST,m,C,CARD,USD,1.00,APPROVED,false,t\ntoo,few\n"
+    return spark.createDataFrame([("a.csv", dt.datetime(2024, 1, 2), text)], "file_path string, modified_at timestamp, content string")
+
+
+@pytest.mark.parametrize("written", [0, 1, 2, 3])
+def test_load_stopped_after_any_table_shows_nowhere(spark, scratch_dir, written):
+    targets = loading.LoadTargets.under(scratch_dir)
+    records = landing_records(landing_snapshot(spark))
+    steps = loading.load_steps(spark, records, targets, "one", "2024-01-02 12:00:00")
+    for _ in range(written):
+        next(steps)
+    steps.close()
+    tables = ("raw", "quarantine", "history")
+    assert [targets.read(spark, table).count() for table in tables] == [0, 0, 0]
+    for _ in range(2):
+        result = loading.load_records(spark, records, targets, "2024-01-02 12:05:00", label="one")
+        found = [targets.read(spark, table) for table in tables]
+        assert [df.count() for df in found] == [result.rows.count(), result.rejected.count(), result.audit.count()]
+        assert found[0].count() > 0 and found[2].count() > 0
+
+
+def test_load_stopped_while_it_is_moved_into_the_tables(spark, scratch_dir, monkeypatch):
+    """Once a load is decided, the next reader finishes it."""
+    targets = loading.LoadTargets.under(scratch_dir)
+    records = landing_records(landing_snapshot(spark))
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopping, pytest.raises(KeyboardInterrupt):
+        stopping.setattr(store, "finish_commits", stop)
+        loading.load_records(spark, records, targets, "2024-01-02 12:00:00", label="one")
+    assert targets.read(spark, "history").count() > 0 and targets.read(spark, "raw").count() > 0
+    assert loading.load_records(spark, records, targets, "2024-01-02 13:00:00", label="one").rows.filter("hour(ingested_at) = 13").count() == 0
+
+
+def test_recovered_load(spark, sf0001):
+    rows = loading.recover_stopped_load(spark, sf0001).collect()
+    found = {reading: {r.table_name: (r.row_count, r.latest) for r in rows if r.reading == reading} for reading in ("start", "stopped", "finished", "repeated")}
+    assert found["stopped"] == found["start"] and found["repeated"] == found["finished"]
+    expected = loading.load_new_files_only(spark, sf0001)
+    assert found["finished"]["raw"][0] == found["start"]["raw"][0] + expected.count()
+    assert found["finished"]["raw"][1] == LOAD_AT and found["start"]["quarantine"] == (0, None)
