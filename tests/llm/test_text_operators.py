@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from txnlake.llm import language, mixture, near_duplicates, packing, pii, repeats, toxicity, training_order
-from txnlake.llm.common import read_documents, sample_each
+from txnlake.llm import common, language, mixture, near_duplicates, packing, pii, repeats, toxicity, training_order
+from txnlake.llm.common import read_documents, sample_each, text_bytes
 from txnlake.llm.suffixes import suffix_order
 from txnlake.llm.tokens import tokenizer_path
 
@@ -222,8 +222,32 @@ def test_toxicity_on_documents_not_learned_from(spark, sf001):
     assert caught > 0.7 and alarms < 0.06
 
 
+def small_network():
+    texts = [prose(30) + (" nasty" if i % 2 else "") for i in range(80)]
+    hashed = [next(toxicity.words_of(*text_bytes(pa.array([text]))))[2] for text in texts]
+    return toxicity.learn(hashed, ["en"] * 80, [i % 2 for i in range(80)])
+
+
+@pytest.mark.parametrize("block, words", [(64, 5), (500, 1000), (20, 1)])
+def test_toxicity_of_long_texts_is_that_of_the_whole(monkeypatch, block, words):
+    """However a long text is cut into blocks and pieces, its filters see the same words."""
+    net, texts = small_network(), pa.array([prose(300), "", None, prose(3), " " * 900 + "nasty", prose(200) + " nasty " + prose(90)])
+    expected = net.pool(texts)
+    monkeypatch.setattr(common, "BLOCK_BYTES", block)
+    monkeypatch.setattr(toxicity, "PIECE_WORDS", words)
+    found = net.pool(texts)
+    assert np.allclose(found[0], expected[0], atol=1e-5) and (found[1] == expected[1]).all()
+
+
+def test_toxicity_learns_beside_a_column_of_that_name(spark, docs):
+    labelled = spark.createDataFrame([(i, i % 2) for i in range(16)] + [(99, 1), (None, 0)], "doc_id bigint, toxic int")
+    assert toxicity.learn_toxicity(docs.withColumn("toxic", F.lit("x")), labelled) is not None
+    assert toxicity.learn_toxicity(docs, labelled.filter("toxic = 1")) is None
+    assert toxicity.learn_toxicity(docs.limit(0), labelled) is None
+
+
 def test_toxicity_of_odd_texts(spark, docs):
-    net = toxicity.learn([prose(30) + (" nasty" if i % 2 else "") for i in range(80)], ["en"] * 80, [i % 2 for i in range(80)])
+    net = small_network()
     scores = dict(docs.select("doc_id", toxicity.toxicity_of(spark, net)).collect())
     assert all(0 <= s <= 1 for s in scores.values()) and scores[3] == scores[4] == scores[5]
     assert net.calibrated(*net.pool(pa.array(["so Nasty!"])))[0] >= 0.7 > net.calibrated(*net.pool(pa.array([prose(9)])))[0]
