@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from txnlake.llm import common, language, mixture, near_duplicates, packing, pii, repeats, toxicity, training_order
+from txnlake.llm import common, language, mixture, near_duplicates, packing, pii, repeats, tokens, toxicity, training_order
 from txnlake.llm.common import read_documents, sample_each, text_bytes
 from txnlake.llm.suffixes import suffix_order
 from txnlake.llm.tokens import tokenizer_path
@@ -268,3 +268,14 @@ def test_pipeline_stages(spark, docs, sf001):
         kept = stage(spark, kept, sf001)
         assert kept.columns == docs.columns, name
     assert 0 < kept.select("doc_id").distinct().count() < docs.count()
+
+
+def test_long_white_space_keeps_its_ids(monkeypatch):
+    """A run too long for the cuts is encoded apart, with the same ids."""
+    known = tokens.word_ids(tokenizer_path())
+    texts = ["a" + " " * 120_000 + "b", "a \n" + "\n" * 110_000 + "\nb", " " * 100_000, "x" + "\t \n" * 40_000 + " <|endoftext|>  y"]
+    found = [known.encode(text) for text in texts]
+    monkeypatch.setattr(tokens, "LONG_RUN", 10**9)
+    assert found == [known.encode(text) for text in texts]
+    monkeypatch.undo()
+    assert len(known.encode("a" + " " * 1_200_000 + "b")) == 4 * 1_200_001

@@ -25,6 +25,9 @@ SPECIAL = {"<|endoftext|>": 50256}
 REMEMBERED_WORDS = 1_000_000
 # A space that more white space follows is no place to cut.
 SPACES = re.compile(r" (?=\s|$)")
+# The cuts run out of stack on about a million white-space characters in a row, so long runs are cut out first.
+LONG_RUN = 100_000
+LONG_SPACE = re.compile(rf"(?<!\s)[ \t\n\r\f\v]{{{LONG_RUN},}}(?!\s)")
 TOKEN_SCHEMA = "doc_id bigint, tokens bigint, part int, before bigint, ids binary"
 
 
@@ -41,7 +44,15 @@ class WordIds(dict):
         self.encoding = tiktoken.Encoding("words", pat_str=CUTS, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
     def encode(self, text: str) -> bytes:
-        return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
+        ids, start = array("I"), 0
+        for run in LONG_SPACE.finditer(text) if len(text) > LONG_RUN else ():
+            # White space is one piece, but for the last character, which goes with the word that follows.
+            end = run.end() - (run.end() < len(text))
+            ids.extend(self.encoding.encode(text[start : run.start()], allowed_special="all"))
+            ids.extend(self.encoding._encode_single_piece(text[run.start() : end]))
+            start = end
+        ids.extend(self.encoding.encode(text[start:], allowed_special="all"))
+        return ids.tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
