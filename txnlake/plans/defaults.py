@@ -16,3 +16,6 @@ DEFAULT_RELOAD_AT = "2025-03-10 02:15:00"
 
 # Past instant (UTC) at which the KPI card is reproduced from rows known then.
 DEFAULT_KNOWN_AT = "2025-03-09 12:00:00"
+
+# Instant (UTC) at which days are settled with merchants.
+DEFAULT_CLOSE = "2025-03-09 00:00:00"
