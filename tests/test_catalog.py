@@ -47,3 +47,17 @@ def test_views_follow_appends(spark, scratch_dir):
     catalog.refresh_raw(spark)
     assert spark.sql("SELECT txn_count_60m, declined_txns_60m FROM gold.v_kpis_60m").first() == (2, 1)
     assert spark.sql("SELECT count(*) FROM silver.v_transactions_clean").first()[0] == 2
+
+
+def test_silver_over_bucketed_raw_needs_no_shuffle(spark, sf0001):
+    from txnlake.operators.clean import dedup_latest
+    from txnlake.sources.tables import read_raw
+
+    raw = read_raw(spark, sf0001)
+    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+    try:
+        kept = dedup_latest(catalog.bucketed_raw(spark, raw, "raw_by_id", 4))
+        assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+        assert _rows(kept) == _rows(dedup_latest(raw))
+    finally:
+        spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")

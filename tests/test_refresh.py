@@ -66,3 +66,24 @@ def test_dashboard_refresh_tables_match_jobs(spark, sf001):
         assert sorted((tuple(norm(v) for v in r) for r in stored.collect()), key=key) == sorted(
             (tuple(norm(v) for v in r) for r in expected.collect()), key=key
         ), name
+
+
+def test_dashboard_tables_are_replaced_by_the_next_run(spark, sf0001):
+    first = refresh.dashboard_refresh_tables(spark, sf0001)
+    rows = sorted(map(tuple, first.collect()))
+    for name, job in {"kpis_60m": dashboard.gold_kpis_60m, "transactions_clean": dashboard.build_silver_clean, "channel_mix": dashboard.channel_mix}.items():
+        expected = job(spark, sf0001)
+        assert spark.table(f"dashboard.{name}").columns == expected.columns
+        assert spark.table(f"dashboard.{name}").exceptAll(expected).count() == 0 == expected.exceptAll(spark.table(f"dashboard.{name}")).count()
+    refresh.dashboard_refresh_tables(spark, sf0001, "2025-03-09 12:00:00")
+    assert spark.table("dashboard.kpis_60m").exceptAll(dashboard.gold_kpis_60m(spark, sf0001, "2025-03-09 12:00:00")).count() == 0
+    assert sorted(map(tuple, refresh.dashboard_refresh_tables(spark, sf0001).collect())) == rows
+
+
+def test_refresh_by_load_stops_and_resumes(spark, sf0001):
+    raw = spark.read.parquet(f"{sf0001}/transactions_raw.parquet")
+    loads = raw.select("ingested_at").distinct().count()
+    found = refresh.incremental_refresh_by_load(spark, sf0001, stop_after=2)
+    assert {(r.batches_first_run, r.batches_second_run) for r in found.collect()} == {(2, loads - 2)}
+    expected = dashboard.revenue_per_minute_all(spark, sf0001)
+    assert found.select(*expected.columns).exceptAll(expected).count() == 0 == expected.exceptAll(found.select(*expected.columns)).count()

@@ -136,6 +136,28 @@ def publish_layers(spark: SparkSession, raw_location: str, catalog_root: str, as
     return spark.createDataFrame(published, "namespace string, name string, kind string")
 
 
+def point_table(spark: SparkSession, namespace: str, name: str, path: str) -> None:
+    """Make ``namespace.name`` the table of the Parquet files at ``path``, in one step if it has those columns already."""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{_quote(work_root(spark))}/txnlake/catalog/{namespace}.db'")
+    table, schema = f"{namespace}.{name}", spark.read.parquet(path).schema
+    if spark.catalog.tableExists(table) and spark.table(table).schema != schema:
+        spark.sql(f"DROP TABLE {table}")
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{_quote(path)}'")
+    else:
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{_quote(path)}'")
+    spark.catalog.refreshTable(table)
+
+
+def bucketed_raw(spark: SparkSession, raw: DataFrame, table: str, buckets: int) -> DataFrame:
+    """Write RAW as a table bucketed and sorted by ``txn_id``, over which SILVER needs no shuffle.
+
+    For full-history jobs that run often. ``buckets`` should leave about 1 GB in each.
+    """
+    raw.write.mode("overwrite").bucketBy(buckets, "txn_id").sortBy("txn_id").saveAsTable(table)
+    return spark.table(table)
+
+
 def refresh_raw(spark: SparkSession) -> None:
     """Make rows appended to the RAW location since the last read visible to the views."""
     for table in ("raw.transactions_raw", "live_raw.transactions_raw"):

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from txnlake.functions.clock import Instant, to_utc_datetime
+from txnlake.functions.clock import Instant, instant, to_utc_datetime, wall
 from txnlake.functions.expressions import minute_of, net_amount
 from txnlake.operators import audit, gold, status
 from txnlake.operators.clean import RAW_COLUMNS, dedup_latest, transactions_clean
-from txnlake.plans.catalog import publish_layers, refresh_raw
+from txnlake.plans.catalog import point_table, publish_layers, refresh_raw
 from txnlake.plans.defaults import DEFAULT_AS_OF, DEFAULT_LOAD_AT
 from txnlake.plans.loading import LoadTargets, load_new_landing_files, load_snapshot
 from txnlake.session import new_work_dir, use_utc, work_root
@@ -44,19 +46,40 @@ def load_batches(raw: DataFrame, unit: str = "load", done: str | None = None) ->
     ]
 
 
-def refresh_revenue_per_minute(spark: SparkSession, raw: DataFrame, layers: LiveLayers, unit: str = "load") -> DataFrame:
-    """Bring the stored per-minute revenue up to date, one load batch at a time.
+def apply_batches(spark: SparkSession, raw: DataFrame, layers: LiveLayers, unit: str = "load", most: int | None = None) -> int:
+    """Bring the stored layers up to date, one load batch at a time; returns how many it took.
 
     Batches already processed (by label) are skipped, so a stopped refresh
     resumes after its last completed batch. Each batch adds its own changes to the
-    SILVER store and to the totals of the minutes they touch.
+    SILVER store and to the totals of the minutes they touch. ``most`` stops after so many batches.
     """
-    done = layers.rollups.last_label(spark)
-    for label, batch in load_batches(raw, unit, done):
+    batches = load_batches(raw, unit, layers.rollups.last_label(spark))[:most]
+    for label, batch in batches:
         layers.apply(spark, batch, label)
+    return len(batches)
+
+
+def refresh_revenue_per_minute(spark: SparkSession, raw: DataFrame, layers: LiveLayers, unit: str = "load") -> DataFrame:
+    """The stored per-minute revenue, after all batches that it lacks."""
+    apply_batches(spark, raw, layers, unit)
     return layers.rollups.current(spark, "minute").orderBy("txn_minute")
 
 
+def incremental_refresh_by_load(spark: SparkSession, tables_dir: str, stop_after: int | None = None) -> DataFrame:
+    """Per-minute revenue kept current load by load, by two runs: one stops midway, the other resumes.
+
+    Each row says how many loads each run processed.
+    """
+    use_utc(spark)
+    raw, layers = read_raw(spark, tables_dir), LiveLayers(new_work_dir(spark, "refresh-by-load"))
+    if stop_after is None:
+        stop_after = raw.select("ingested_at").distinct().count() // 2
+    first = apply_batches(spark, raw, layers, "load", stop_after)
+    second = apply_batches(spark, raw, layers, "load")
+    counts = {"batches_first_run": first, "batches_second_run": second}
+    return layers.rollups.current(spark, "minute").select("*", *[F.lit(n).cast("bigint").alias(name) for name, n in counts.items()]).orderBy("txn_minute")
+
+
 def incremental_gold_refresh(spark: SparkSession, tables_dir: str, unit: str = "day") -> DataFrame:
     """Per-minute revenue kept current batch by batch, consecutive loads grouped by ingest ``unit``.
 
@@ -167,24 +190,17 @@ def clean_change_feed(spark: SparkSession, tables_dir: str, load_at: Instant = D
     return change_feed(read_raw(spark, tables_dir), loaded.rows)
 
 
-def dashboard_refresh(spark: SparkSession, tables_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
-    """Recompute every dashboard dataset at one ``as_of`` and write each to its own table.
+def write_dashboard(spark: SparkSession, tables_dir: str, root: str, as_of: Instant) -> dict[str, str]:
+    """Compute every dashboard dataset at one ``as_of`` and write it below ``root``; returns their paths.
 
     SILVER is deduplicated once and written; every GOLD dataset is then read
     from that table, which cuts the lineage and spares repeated shuffles.
-    Returns one row per written table: dataset, path and row count.
     """
-    from txnlake.functions.clock import instant, wall
-
-    use_utc(spark)
-    root = new_work_dir(spark, "dashboard")
-    raw = read_raw(spark, tables_dir)
-    silver_path = f"{root}/silver_transactions_clean"
-    transactions_clean(raw).write.parquet(silver_path)
-    clean = spark.read.parquet(silver_path)
+    paths = {"silver_transactions_clean": f"{root}/silver_transactions_clean"}
+    transactions_clean(read_raw(spark, tables_dir)).write.parquet(paths["silver_transactions_clean"])
+    clean = spark.read.parquet(paths["silver_transactions_clean"])
     last_hour = clean.filter(F.col("ingested_at") >= instant(as_of, minutes=-60))
     last_day = clean.filter(F.col("txn_ts_utc") >= wall(as_of, hours=-24))
-    status_now = status.ingest_status(read_status(spark, tables_dir), as_of)
     datasets = {
         "gold_kpis_60m": gold.kpi_card(last_hour),
         "gold_revenue_per_minute_24h": gold.revenue_per_minute(last_day),
@@ -193,12 +209,45 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, as_of: Instant = DEF
         "top_merchants_24h": gold.top_merchants(last_day, 10),
         "channel_mix": gold.mix(clean, "payment_method"),
         "status_breakdown": gold.mix(clean, "status"),
-        "ingest_status": status_now,
+        "ingest_status": status.ingest_status(read_status(spark, tables_dir), as_of),
         "recent_file_loads": audit.recent_file_loads(read_history(spark, tables_dir), as_of),
     }
-    written = [("silver_transactions_clean", silver_path, clean.count())]
     for name, df in datasets.items():
-        path = f"{root}/{name}"
-        df.write.parquet(path)
-        written.append((name, path, spark.read.parquet(path).count()))
+        paths[name] = f"{root}/{name}"
+        df.write.parquet(paths[name])
+    return paths
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
+    """Recompute every dashboard dataset and write each to its own folder; returns dataset, path and row count."""
+    use_utc(spark)
+    paths = write_dashboard(spark, tables_dir, new_work_dir(spark, "dashboard"), as_of)
+    written = [(name, path, spark.read.parquet(path).count()) for name, path in paths.items()]
     return spark.createDataFrame(written, "dataset string, path string, rows bigint")
+
+
+def column_profile(table: DataFrame, name: str) -> DataFrame:
+    """One row per column: position, rows of the table, values that aren't NULL, and the sum of a number column."""
+    is_number = {f.name: isinstance(f.dataType, T.NumericType) for f in table.schema.fields}
+    total = lambda c: F.sum(c).cast("double") if is_number[c] else F.lit(None).cast("double")
+    rows = F.count(F.lit(1)).alias("row_count")
+    columns = [
+        F.struct(F.lit(c).alias("column_name"), F.lit(i).alias("position"), F.count(c).alias("filled"), total(c).alias("total"))
+        for i, c in enumerate(table.columns, start=1)
+    ]
+    profile = table.agg(rows, F.array(*columns).alias("columns")).select("row_count", F.explode("columns").alias("c"))
+    return profile.select(F.lit(name).alias("table_name"), "c.column_name", "c.position", "row_count", "c.filled", "c.total")
+
+
+def dashboard_refresh_tables(spark: SparkSession, tables_dir: str, as_of: Instant = DEFAULT_AS_OF) -> DataFrame:
+    """Refresh the tables of the namespace ``dashboard``, which the reporting tool reads by name.
+
+    Every run writes new files first. Each table is then pointed to its new ones in one
+    step, so readers find the old rows or the new. Returns a profile of every column.
+    """
+    use_utc(spark)
+    paths = write_dashboard(spark, tables_dir, new_work_dir(spark, "dashboard-tables"), as_of)
+    tables = {name.removeprefix("silver_").removeprefix("gold_"): path for name, path in paths.items()}
+    for name, path in tables.items():
+        point_table(spark, "dashboard", name, path)
+    return reduce(DataFrame.unionByName, [column_profile(spark.table(f"dashboard.{name}"), name) for name in tables])
