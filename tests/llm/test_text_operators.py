@@ -215,6 +215,14 @@ def test_language_of_odd_texts(spark, docs):
     assert np.allclose(probability, 1, atol=1e-3)
 
 
+def test_code_length_of_a_long_text_is_that_of_the_whole(spark, docs, monkeypatch):
+    models = language.learn_languages(docs)
+    texts = pa.array([prose(400), "", None, "é" * 90, prose(5)])
+    expected = language.code_lengths(texts, models)
+    monkeypatch.setattr(common, "BLOCK_BYTES", 50)
+    assert np.allclose(language.code_lengths(texts, models), expected, rtol=1e-6)
+
+
 def test_toxicity_on_documents_not_learned_from(spark, sf001):
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
     found = toxicity.toxicity_scores(spark, sf001).join(labels, "doc_id").filter("held_out")

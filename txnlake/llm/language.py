@@ -1,6 +1,6 @@
 """Language identification by prediction by partial matching (PPM).
 
-For each language, a tree of byte contexts up to three bytes long is counted on
+For each language, Spark tasks count a tree of byte contexts up to three bytes long on
 sample texts. A byte is predicted in the longest context that the tree holds; if
 it never followed there, an escape leads to the next shorter one. With frozen
 counts every context gives a fixed probability to every byte, so the exact code
@@ -10,7 +10,7 @@ fewest bits wins.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from txnlake.llm.common import blocks, held_out, read_documents, sample_each, text_bytes
 
 UNKNOWN = "und"
-# The sample that the models learn from: documents for each language, characters of each.
-SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 200, 5_000
+# The sample that the models learn from: documents for each language, with their whole texts.
+SAMPLE_DOCUMENTS = 300
 # Contexts of three bytes seen less often fall back to two bytes.
 LEAST_COUNT = 8
 # Bytes that the sample has most often keep a symbol of their own; 0 is the start of a text, 1 any other byte.
@@ -72,36 +72,43 @@ def predict_next(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return (1 - escape) * counts / np.maximum(total, 1) + escape * left / np.where(rest > 0, rest, 1)
 
 
-def learn(texts: list[str], languages: list[str]) -> LanguageModels:
-    """Count the context trees of all languages and freeze their code lengths."""
-    names = sorted(set(languages))
-    data, bounds = text_bytes(pa.array(texts, pa.string()))
-    folded = upper_to_lower()
-    frequency = np.bincount(folded[data], minlength=256)
+def symbols(frequency: np.ndarray) -> np.ndarray:
+    """The symbol of each byte, given how often each byte occurs once letters are in lower case."""
     common = [b for b in np.argsort(-frequency, kind="stable")[: SYMBOLS - 2] if frequency[b]]
     symbol = np.ones(256, np.int32)
     symbol[common] = np.arange(2, len(common) + 2)
-    symbol = symbol[folded]
+    return symbol[upper_to_lower()]
 
-    now, context = contexts(data, bounds, symbol)
-    owner = np.repeat(np.array([names.index(x) for x in languages]), np.diff(bounds))
-    pairs = SYMBOLS**2
-    kept = np.flatnonzero(np.bincount(context, minlength=SYMBOLS**3) >= LEAST_COUNT)
+
+def learn(symbol: np.ndarray, counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageModels:
+    """Freeze the code lengths of all languages.
+
+    ``counts`` has, for each language, pairs of a context and the symbol after it, as one
+    number, and how often each occurs.
+    """
+    names, pairs = sorted(counts), SYMBOLS**2
+    seen = np.zeros(SYMBOLS**3, np.int64)
+    for found, times in counts.values():
+        np.add.at(seen, found // SYMBOLS, times)
+    kept = np.flatnonzero(seen >= LEAST_COUNT)
     row = np.tile(np.arange(pairs, dtype=np.int32), SYMBOLS)
     row[kept] = pairs + np.arange(len(kept), dtype=np.int32)
 
     tables = []
-    for language in range(len(names)):
-        own, before = now[owner == language], context[owner == language]
+    for name in names:
+        found, times = counts[name]
+        before, own = found // SYMBOLS, found % SYMBOLS
+        added = lambda places, size: np.bincount(places, times, size).astype(np.int64).reshape(-1, SYMBOLS)
         table = np.full((1, SYMBOLS), 1 / (SYMBOLS - 1))
         table[0, 0] = 0
         for order in range(3):
-            counts = np.bincount(before % SYMBOLS**order * SYMBOLS + own, minlength=SYMBOLS ** (order + 1)).reshape(-1, SYMBOLS)
-            table = predict_next(counts, np.tile(table, (len(counts) // len(table), 1)))
+            table_counts = added(before % SYMBOLS**order * SYMBOLS + own, SYMBOLS ** (order + 1))
+            table = predict_next(table_counts, np.tile(table, (len(table_counts) // len(table), 1)))
         rows = row[before]
         longest = rows >= pairs
-        counts = np.bincount((rows[longest] - pairs) * SYMBOLS + own[longest], minlength=len(kept) * SYMBOLS).reshape(-1, SYMBOLS)
-        chances = np.concatenate([table, predict_next(counts, table[kept % pairs])])
+        times = times[longest]
+        table_counts = added((rows[longest] - pairs) * SYMBOLS + own[longest], len(kept) * SYMBOLS)
+        chances = np.concatenate([table, predict_next(table_counts, table[kept % pairs])])
         tables.append(-np.log2(np.maximum(chances, 1e-12)).astype(np.float32))
     return LanguageModels(names, symbol, row, np.stack(tables, 2).reshape(-1, len(names)))
 
@@ -110,22 +117,53 @@ def code_lengths(texts: pa.Array, models: LanguageModels) -> np.ndarray:
     """Bits that each language's model needs for each whole text."""
     data, bounds = text_bytes(texts)
     total = np.zeros((len(texts), len(models.languages)))
-    for first, inside in blocks(bounds):
+    for first, inside in blocks(bounds, overlap=3):
         start = inside[0]
         now, context = contexts(data[start : inside[-1]], inside - start, models.symbol)
         bits = models.bits[models.row[context] * SYMBOLS + now]
+        if start > bounds[first]:
+            # A later part of a long text begins with three bytes that only serve as context.
+            bits[:3] = 0
         full = np.flatnonzero(np.diff(inside))
         if len(full):
             total[first + full] += np.add.reduceat(bits, inside[full] - start, axis=0, dtype=np.float64)
     return total
 
 
+def counted(sample: DataFrame, count: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """How often each number that ``count`` makes of a text's bytes occurs, by language."""
+
+    def numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                found, times = np.unique(count(*text_bytes(batch["text"].slice(i, 1))), return_counts=True)
+                languages = batch["lang"].take(pa.array(np.full(len(found), i)))
+                yield pa.RecordBatch.from_arrays([languages, pa.array(found.astype(np.int64)), pa.array(times)], ["lang", "found", "times"])
+
+    rows = sample.select("lang", "text").mapInArrow(numbers, "lang string, found bigint, times bigint")
+    table = rows.groupBy("lang", "found").agg(F.sum("times").alias("times")).toArrow()
+    languages = table["lang"].to_numpy()
+    found, times = table["found"].to_numpy(), table["times"].to_numpy()
+    return {name: (found[languages == name], times[languages == name]) for name in sorted(set(languages))}
+
+
 def learn_languages(labelled: DataFrame) -> LanguageModels | None:
     """Models from a bounded sample of ``text`` with ``lang``; None if there is none."""
     known = labelled.filter("lang is not null and text is not null")
-    text = F.substring("text", 1, SAMPLE_CHARACTERS).alias("text")
-    sample = sample_each(known, "lang", SAMPLE_DOCUMENTS).select("lang", text).orderBy("lang", "text").toPandas()
-    return learn(list(sample["text"]), list(sample["lang"])) if len(sample) else None
+    sample = sample_each(known, "lang", SAMPLE_DOCUMENTS)
+    folded, frequency = upper_to_lower(), np.zeros(256, np.int64)
+    by_language = counted(sample, lambda data, bounds: folded[data])
+    for found, times in by_language.values():
+        frequency[found] += times
+    if not frequency.any():
+        return None
+    symbol = symbols(frequency)
+
+    def after_contexts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        now, context = contexts(data, bounds, symbol)
+        return context.astype(np.int64) * SYMBOLS + now
+
+    return learn(symbol, counted(sample, after_contexts))
 
 
 def language_of(spark: SparkSession, models: LanguageModels | None, text: str = "text") -> Column:
