@@ -30,7 +30,7 @@ RUNNING = "RUNNING"
 
 def _instant_text(text: Column) -> Column:
     """ISO 8601 text with an optional zone (``Z`` is UTC) as an instant."""
-    iso = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?$"
+    iso = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?\z"
     return F.when(text.rlike(iso), text.try_cast("timestamp"))
 
 

@@ -28,6 +28,8 @@ def build_session(app_name: str = "txnlake", master: str | None = None, **conf:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         # Shuffle partitions are coalesced toward this size after each stage.
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        # Stored SILVER is searched for the hash slots of a batch, which may be this many.
+        "spark.sql.parquet.pushdown.inFilterThreshold": "2000",
         "spark.ui.enabled": "false",
     }
     defaults.update(conf)
