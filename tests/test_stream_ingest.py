@@ -4,9 +4,10 @@ import os
 
 from pyspark.sql import functions as F
 
-from txnlake.plans.loading import LoadTargets, load_snapshot
+from txnlake.plans.loading import LoadTargets, load_folder, load_snapshot
 from txnlake.schema import AUDIT_SCHEMA, RAW_SCHEMA
-from txnlake.sources.store import read_batches
+from txnlake.sources.file_registry import FileRegistry
+from txnlake.sources.store import read_batches, write_batch
 from txnlake.streaming.ingest import landing_stream, loader_report, start_landing_ingest, stream_label
 
 HEADER = "TXN_ID,TXN_TS_UTC,REGION,MERCHANT,CUSTOMER_ID,PAYMENT_METHOD,CURRENCY,AMOUNT_USD,STATUS,IS_REFUND,INGESTED_AT\n"
@@ -61,6 +62,33 @@ def test_files_load_once_across_restarts(spark, scratch_dir):
     assert report.state == "STOPPED" and report.files_loaded == 3 and report.rows_loaded == 4
 
 
+def test_files_of_other_loads_stay_out(spark, scratch_dir):
+    """A batch load and an earlier stream brought files in; a new stream takes only the rest, with its first batch too."""
+    landing = os.path.join(scratch_dir, "landing")
+    targets = LoadTargets.under(os.path.join(scratch_dir, "lake"))
+    put(landing, "a.csv", HEADER + record("a1"))
+    load_folder(spark, landing, targets, "2025-03-10 00:01:00")
+    put(landing, "b.csv", HEADER + record("b1"))
+    run(spark, landing, targets, os.path.join(scratch_dir, "first"))
+    put(landing, "date=2025-03-10/c d.csv", HEADER + record("c1"))
+    run(spark, landing, targets, os.path.join(scratch_dir, "second"))
+    assert sorted(r.txn_id for r in targets.read(spark, "raw").collect()) == ["a1", "b1", "c1"]
+
+
+def test_registry_opens_only_the_slots_asked_for(spark, scratch_dir):
+    history, registry = os.path.join(scratch_dir, "history"), FileRegistry(os.path.join(scratch_dir, "known"))
+    names = lambda *found: spark.createDataFrame([(name,) for name in found], "file_name string")
+    assert registry.names_like(names("f1")).count() == 0
+    for label, own in (("one", range(300)), ("mine-1", range(300, 310)), ("two", range(310, 320))):
+        write_batch(names(*[f"f{i}" for i in own], None), history, label)
+        registry.catch_up(spark, history, leave_out="load_batch=mine-")
+        registry.catch_up(spark, history, leave_out="load_batch=mine-")
+    found = registry.names_like(names("f7", "f305", "f315"))
+    assert len(found.inputFiles()) <= 6
+    held = [r.file_name for r in found.collect()]
+    assert {"f7", "f315"} <= set(held) and "f305" not in held and len(held) == len(set(held)) < 20
+
+
 def test_replayed_micro_batch_adds_no_rows(spark, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     put(landing, "a.csv", HEADER + record("a1"))
@@ -69,8 +97,8 @@ def test_replayed_micro_batch_adds_no_rows(spark, scratch_dir):
     from txnlake.sources.landing import relative_snapshot
 
     batch = relative_snapshot(snapshot.select("value", "_metadata"), landing)
-    load_snapshot(spark, batch, targets, "2025-03-10 00:01:00", label=stream_label(0))
-    load_snapshot(spark, batch, targets, "2025-03-10 00:02:00", label=stream_label(0))
+    load_snapshot(spark, batch, targets, "2025-03-10 00:01:00", label=stream_label("a", 0))
+    load_snapshot(spark, batch, targets, "2025-03-10 00:02:00", label=stream_label("a", 0))
     assert read_batches(spark, targets.raw, RAW_SCHEMA).count() == 1
     assert read_batches(spark, targets.history, AUDIT_SCHEMA).count() == 1
     assert landing_stream(spark, landing).isStreaming

@@ -77,22 +77,35 @@ def transactions_put_right(raw: DataFrame, repaired: DataFrame) -> DataFrame:
 
 
 def undo_repeat_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write RAW without the rows of repeated loads; returns the transactions this puts right."""
+    """Write RAW without the rows of repeated loads; returns the transactions this puts right.
+
+    Only transactions that lose a row can change, so only their versions are compared.
+    """
     use_utc(spark)
-    raw = read_raw(spark, tables_dir)
-    path = f"{new_work_dir(spark, 'repaired')}/transactions_raw"
-    raw.join(repeat_loads(read_history(spark, tables_dir)), "ingested_at", "left_anti").select(*RAW_COLUMNS).write.parquet(path)
-    return transactions_put_right(raw, spark.read.schema(RAW_SCHEMA).parquet(path))
+    raw, repeats = read_raw(spark, tables_dir), repeat_loads(read_history(spark, tables_dir))
+    root = new_work_dir(spark, "repaired")
+    raw.join(repeats, "ingested_at", "left_anti").select(*RAW_COLUMNS).write.parquet(f"{root}/transactions_raw")
+    raw.join(repeats, "ingested_at", "left_semi").select("txn_id").distinct().write.parquet(f"{root}/touched")
+    touched = spark.read.schema("txn_id string").parquet(f"{root}/touched")
+    repaired = spark.read.schema(RAW_SCHEMA).parquet(f"{root}/transactions_raw")
+    return transactions_put_right(with_ids(raw, touched), with_ids(repaired, touched))
+
+
+def with_ids(raw: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of RAW whose ``txn_id`` is among ``ids``; NULL equals NULL."""
+    wanted = ids.select(F.col("txn_id").alias("_wanted"))
+    return raw.join(wanted, F.col("txn_id").eqNullSafe(F.col("_wanted")), "left_semi")
 
 
 def new_records(rows: DataFrame, raw: DataFrame) -> DataFrame:
     """Each distinct row that RAW does not hold yet, whenever it was loaded.
 
-    One grouping finds them. It counts NULLs as equal, and copies of a row are
-    merged before the shuffle.
+    Rows of RAW with other ids are left out first. One grouping of the rest finds the
+    new ones. It counts NULLs as equal, and copies of a row are merged before the shuffle.
     """
     columns = ["txn_id", *TIE_COLUMNS]
-    both = rows.select(*columns, F.lit(False).alias("_held")).unionByName(raw.select(*columns, F.lit(True).alias("_held")))
+    held = with_ids(raw, rows.select("txn_id").distinct())
+    both = rows.select(*columns, F.lit(False).alias("_held")).unionByName(held.select(*columns, F.lit(True).alias("_held")))
     return both.groupBy(*columns).agg(F.bool_or("_held").alias("_held")).filter("NOT _held").drop("_held")
 
 
