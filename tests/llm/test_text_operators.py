@@ -2,6 +2,7 @@
 
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -138,7 +139,12 @@ def test_training_order_holds_every_sequence_once(docs, tmp_path):
         own = np.frombuffer(r.ids, "<u2").tolist()
         assert own == expected[r.sequence_id] + [0] * (1024 - len(expected[r.sequence_id]))
     written = training_order.write_shards(ordered, f"file://{tmp_path}/shards").collect()
-    assert [w.sequences for w in written] == [len(rows)]
+    assert [(w.slot, w.sequence_id, w.doc_ids, w.position) for w in written] == [(r.slot, r.sequence_id, r.doc_ids, 2048 * r.slot) for r in rows]
+    assert {w.path for w in written} == {f"file://{tmp_path}/shards/000000.bin"}
+    assert [w.ids_crc32 for w in written] == [zlib.crc32(r.ids) for r in rows]
+    # A second run of the same tasks leaves one file with the same bytes.
+    assert training_order.write_shards(ordered, f"file://{tmp_path}/shards").count() == len(rows)
+    assert [f.name for f in (tmp_path / "shards").iterdir()] == ["000000.bin"]
     assert (tmp_path / "shards" / "000000.bin").read_bytes() == b"".join(bytes(r.ids) for r in rows)
 
 
@@ -287,3 +293,44 @@ def test_long_white_space_keeps_its_ids(monkeypatch):
     assert found == [known.encode(text) for text in texts]
     monkeypatch.undo()
     assert len(known.encode("a" + " " * 1_200_000 + "b")) == 4 * 1_200_001
+
+
+def test_social_security_numbers_stay_valid(spark):
+    # Made-up numbers from all valid ranges, with their edges.
+    draw = random.Random(4)
+    areas = [a for a in range(1, 900) if a != 666]
+    numbers = {f"{draw.choice(areas):03d}-{draw.randint(1, 99):02d}-{draw.randint(1, 9999):04d}" for _ in range(500)} | {"001-01-0001", "899-99-9999", "665-01-0001", "667-99-9999"}
+    table = spark.createDataFrame([(n,) for n in numbers], "text string")
+    new = table.withColumn("new", pii.pseudonymise(F.col("text"), "k")["text"])
+    rows = new.withColumn("back", pii.pseudonymise(F.col("new"), "k", inverse=True)["text"]).collect()
+    assert all(re.fullmatch(pii.SSN, r.new) and r.back == r.text for r in rows)
+    assert len({r.new for r in rows}) == len(numbers)
+
+
+def test_dates_and_digit_groups(spark):
+    """Dates of every order change and can be undone; made-up amounts and chapters stay."""
+    dates = ["02/28/1987", "12/13/2001", "28/02/1987", "05/06/1987", "1987/02/28", "1987-02-28", "28.02.1987"] + [f"{m:02d}/{d}/1999" for m in range(1, 13) for d in (13, 21, 28)]
+    stay = ["sizes 1200 3400 5600 units", "chapter 12 345 6789", "13/13/1999", "31.02.1999", "1987/02/30"]
+    table = spark.createDataFrame([(t,) for t in dates + stay], "text string")
+    new = table.withColumn("new", pii.pseudonymise(F.col("text"), "k")["text"])
+    for r in new.withColumn("back", pii.pseudonymise(F.col("new"), "k", inverse=True)["text"]).collect():
+        assert r.back == r.text and (r.new == r.text) == (r.text in stay), r
+
+
+def test_rows_without_an_id_or_with_a_shared_one(spark):
+    """Repeated rows, null ids and one id for different texts, beside columns with names that the operators use."""
+    draw = random.Random(6)
+    a, b, c, d = (" ".join(draw.choices(WORDS, k=150)) for _ in range(4))
+    rows = [(1, a), (1, b), (2, c), (2, c), (None, d), (None, d + " end"), (None, None), (None, ""), (7, "")]
+    table = spark.createDataFrame([(i, t, "en", "s", 5, -1, "x", "y", "z") for i, t in rows], "doc_id bigint, text string, lang string, source string, n_chars int, _id int, toxic string, doc string, _text string").repartition(2)
+    removed = sorted((r.doc_id or 0, r.n_bytes, r.n_removed > 0) for r in repeats.remove_repeats(table).collect())
+    assert removed == sorted((i or 0, len(t or ""), t is not None and (t == c or t.startswith(d))) for i, t in rows)
+    groups = near_duplicates.duplicate_groups(table).collect()
+    assert Counter((r.doc_id, r.component_id) for r in groups) == Counter((i, i) for i, _ in rows)
+    assert sum(r.n_shingles > 0 for r in groups) == 6
+    for name, stage in corpus_pipeline.STAGES[1:-1]:
+        kept = stage(spark, table, "")
+        assert kept.schema.names == table.schema.names and kept.filter("_id <> -1 or doc <> 'y'").count() == 0, name
+    planned = mixture.mix(table, [1]).agg(F.sum("taken")).first()[0]
+    delivered = mixture.mixed_documents(table, [1]).agg(F.sum(mixture.n_words(F.col("text")))).first()[0]
+    assert planned <= delivered <= planned + 2

@@ -40,6 +40,17 @@ def unit_hash(seed: str, *columns: str) -> Column:
     return (bits.cast("double") + 0.5) / float(1 << 53)
 
 
+def repeated_ids(docs: DataFrame) -> DataFrame:
+    """Ids, as ``_often``, that more than one row has, and null if any row has none."""
+    counts = docs.groupBy(F.col("doc_id").alias("_often")).agg(F.count(F.lit(1)).alias("_rows"))
+    return stored(counts.filter("_rows > 1 or _often is null").select("_often"), "repeated-ids")
+
+
+def id_of_text(*columns: str) -> Column:
+    """An id made of a hash of the columns, above all usual ids."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 2).bitwiseOR(F.lit(1 << 62))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once."""
     return F.transform(F.array(value), body)[0]

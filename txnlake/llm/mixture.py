@@ -58,13 +58,16 @@ def source_targets(sizes: DataFrame, weights: list[float], epochs: int) -> DataF
 def mix(docs: DataFrame, weights: list[float], epochs: int = 3, seed: str = "mix") -> DataFrame:
     """How many words of each document the mix takes.
 
-    Returns ``doc_id, source, size, source_size, target, taken``. ``taken`` is the
-    document's size times the complete epochs, plus its part of the last one. A
+    Returns ``doc_id, source, size, source_size, target, taken, text_hash``. ``taken`` is
+    the document's size times the complete epochs, plus its part of the last one. A
     null or empty text has size 0 and gives nothing. Reruns take the same words.
+    Documents that share an id, or have none, are told apart by a hash of their text.
     """
-    draw = -F.log(unit_hash(seed, "doc_id")) / F.col("quality")
-    measured = docs.select("doc_id", "source", n_words(F.col("text")).alias("size"), quality(F.col("text")).alias("quality"))
-    keyed = measured.select("doc_id", "source", "size", draw.alias("key"))
+    draw = -F.log(unit_hash(seed, "doc_id", "text_hash")) / F.col("quality")
+    measured = docs.select(
+        "doc_id", "source", F.xxhash64("text").alias("text_hash"), n_words(F.col("text")).alias("size"), quality(F.col("text")).alias("quality")
+    )
+    keyed = measured.select("doc_id", "text_hash", "source", "size", draw.alias("key"))
     step = F.least(F.floor((1 - F.exp(-F.col("key"))) * STEPS), F.lit(STEPS - 1)).cast("int")
     words = stored(keyed.withColumn("step", step), "mix-words")
 
@@ -85,12 +88,12 @@ def mix(docs: DataFrame, weights: list[float], epochs: int = 3, seed: str = "mix
     plan = plan.join(edges.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
 
     joined = words.join(plan.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-    kept = ["doc_id", "source", "size", "source_size", "target"]
+    kept = ["doc_id", "text_hash", "source", "size", "source_size", "target"]
     whole = F.col("size") * F.col("epochs")
     inside = joined.filter(F.col("step") != F.col("edge.step")).select(
         *kept, (whole + F.when(F.col("step") < F.col("edge.step"), F.col("size")).otherwise(0)).alias("taken")
     )
-    order = Window.partitionBy("source").orderBy("key", "doc_id", "size")
+    order = Window.partitionBy("source").orderBy("key", "doc_id", "text_hash")
     reached = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") + F.col("edge.before")
     part = F.greatest(F.least(F.col("size"), F.col("rest") - F.col("_reached")), F.lit(0))
     at_edge = joined.filter(F.col("step") == F.col("edge.step")).withColumn("_reached", reached)
@@ -100,22 +103,24 @@ def mix(docs: DataFrame, weights: list[float], epochs: int = 3, seed: str = "mix
 def mixed_documents(docs: DataFrame, weights: list[float], epochs: int = 3, seed: str = "mix") -> DataFrame:
     """The mix itself: each document as often as it is taken, the last time perhaps cut.
 
-    Documents without words go. Every copy keeps the document's id and columns.
+    Documents without words go. Every copy keeps the document's id and columns,
+    whatever their names. Rows stored more than once share evenly what is taken of them.
     """
-    taken = mix(docs, weights, epochs, seed).select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    copies = F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("own_hash"))
+    shares = mix(docs, weights, epochs, seed).groupBy("doc_id", "source", "text_hash").agg(F.first("size").alias("size"), F.ceil(F.avg("taken")).alias("taken"))
+    same = [F.col(f"doc.{name}").eqNullSafe(F.col(name)) for name in ("doc_id", "source")]
     repeated = (
-        docs.join(taken.filter("_taken > 0").dropDuplicates(["_id"]), F.col("doc_id").eqNullSafe(F.col("_id")))
-        .withColumn("_copy", F.explode(copies))
-        .withColumn("_words", F.least(F.col("_size"), F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")))
+        rows.join(shares.filter("taken > 0"), [F.col("own_hash") == F.col("text_hash"), *same])
+        .select("doc", "size", "taken", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))).alias("copy"))
+        .withColumn("words", F.least(F.col("size"), F.col("taken") - (F.col("copy") - 1) * F.col("size")))
     )
-    words = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
-    first = F.array_join(F.slice(words, F.lit(1), F.col("_words").cast("int")), "")
-    text = F.when(F.col("_words") < F.col("_size"), first).otherwise(F.col("text"))
-    result = repeated.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        result = result.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return result.select(*docs.columns)
+    words = F.regexp_extract_all("doc.text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
+    first = F.array_join(F.slice(words, F.lit(1), F.col("words").cast("int")), "")
+    text = F.when(F.col("words") < F.col("size"), first).otherwise(F.col("doc.text"))
+    columns = {name: F.col("doc")[name] for name in docs.columns} | {"text": F.col("new_text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.length("new_text").cast(docs.schema["n_chars"].dataType)
+    return repeated.withColumn("new_text", text).select(*[column.alias(name) for name, column in columns.items()])
 
 
 def mixed_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,13 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlake.llm.common import in_parts, read_documents, stored, text_bytes, whole_groups
+from txnlake.llm.common import id_of_text, in_parts, read_documents, repeated_ids, stored, text_bytes, whole_groups
 from txnlake.llm.components import components
 from txnlake.llm.signature_tree import linked, signature
 from txnlake.llm.words import shingle_sets
 
 # A shingle among the first ones of more than one in so many documents counts as common.
 COMMON_SHARE = 10_000
+NO_SHINGLES = np.zeros(0, np.uint64)
 
 
 def prefix_length(size: int, similarity: float) -> int:
@@ -45,7 +46,8 @@ def shingle_rows(docs: DataFrame, words: int, schema: str, row) -> DataFrame:
             for start in range(0, len(batch), 2000):
                 piece = batch.slice(start, 2000)
                 ids, data = piece["doc_id"].to_pylist(), text_bytes(piece["text"])
-                rows = [(ids[text], *row(found)) for text, found in shingle_sets(*data, words)]
+                sets = dict(shingle_sets(*data, words))
+                rows = [(doc_id, *row(sets.get(text, NO_SHINGLES))) for text, doc_id in enumerate(ids)]
                 yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(zip(*rows) if rows else [[]] * len(names), arrow_schema.types)], schema=arrow_schema)
 
     return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(measure, schema)
@@ -84,12 +86,15 @@ def links(rows: DataFrame, key: str, similarity: float, exact: bool) -> DataFram
 
 
 def duplicate_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every document.
+    """``doc_id, n_shingles, component_id`` for every row of ``docs``.
 
     ``component_id`` is the smallest id that links of at least ``similarity`` reach.
     Null texts and texts without words have no shingles and are linked with nothing.
+    Rows that share an id share their links. A row without an id gets the component
+    of documents with the same shingles; if there are none, null. An empty table gives
+    no rows. Other columns don't matter.
     """
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, docs.select("doc_id", "text")
     common = spark.sparkContext.broadcast(common_shingles(docs, words, similarity))
 
     def describe(found: np.ndarray) -> tuple:
@@ -101,7 +106,8 @@ def duplicate_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) -
         return len(found), *prints, signature(found), ordered[: prefix_length(len(found), similarity)].view(np.int64)
 
     schema = "doc_id bigint, size int, print1 bigint, print2 bigint, signature binary, first array<bigint>"
-    described = stored(shingle_rows(docs, words, schema, describe), "shingles")
+    every = stored(shingle_rows(docs, words, schema, describe), "shingles")
+    described = every.filter("size > 0")
     same = described.groupBy("size", "print1", "print2").agg(F.min("doc_id").alias("one"))
     same = stored(same, "shingle-sets")
     single = described.join(same.select("one"), F.col("doc_id") == F.col("one"), "left_semi")
@@ -127,32 +133,33 @@ def duplicate_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) -
         F.col("size").alias("_size"), F.col("print1").alias("_print1"), F.col("print2").alias("_print2"), F.coalesce("component", "one").alias("component_id")
     )
     same_set = (F.col("size") == F.col("_size")) & (F.col("print1") == F.col("_print1")) & (F.col("print2") == F.col("_print2"))
-    grouped_docs = described.join(of_set, same_set).select(F.col("doc_id").alias("_id"), F.col("size").cast("bigint").alias("n_shingles"), "component_id")
-    rest = docs.select("doc_id").join(grouped_docs, F.col("doc_id") == F.col("_id"), "left")
-    return rest.select("doc_id", F.coalesce("n_shingles", F.lit(0).cast("bigint")).alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    n_shingles = F.col("size").cast("bigint").alias("n_shingles")
+    alone = every.filter("size = 0").select("doc_id", n_shingles, F.col("doc_id").alias("component_id"))
+    return described.join(of_set, same_set).select("doc_id", n_shingles, "component_id").unionByName(alone)
 
 
 def distinct_rows(docs: DataFrame) -> DataFrame:
-    """``docs`` with an ``_id`` for every row, and rows that repeat id and text only once.
+    """Every row of ``docs`` as ``_doc``, with an ``_id``; rows that repeat id and text only once.
 
-    A document without an id gets one from its text, above all usual ids. Only
-    rows whose id occurs again are shuffled with their texts.
+    A document without an id gets one from its text. Only rows whose id occurs
+    again are shuffled with their texts.
     """
-    of_text = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
-    named = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("bigint"), of_text))
-    often = named.groupBy(F.col("_id").alias("_often")).agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1").select("_often")
-    often = stored(often, "repeated-ids")
+    named = docs.select(F.struct("*").alias("_doc"), F.coalesce(F.col("doc_id").cast("bigint"), id_of_text("text")).alias("_id"), F.col("text").alias("_text"))
+    often = repeated_ids(named.select(F.col("_id").alias("doc_id")))
     is_often = F.col("_id") == F.col("_often")
-    once = stored(named.join(often, is_often, "left_semi").dropDuplicates(["_id", "text"]), "repeated-documents")
+    once = stored(named.join(often, is_often, "left_semi").dropDuplicates(["_id", "_text"]), "repeated-documents")
     return named.join(often, is_often, "left_anti").unionByName(once)
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """One document of each group, the one with the smallest id; those without an id come last."""
+    """One document of each group, the one with the smallest id; those without an id come last.
+
+    A row stored twice stays once. Texts without words stay. All columns are kept as they are.
+    """
     rows = distinct_rows(docs)
-    groups = duplicate_groups(rows.select(F.col("_id").alias("doc_id"), "text"), words, similarity)
+    groups = duplicate_groups(rows.select(F.col("_id").alias("doc_id"), F.col("_text").alias("text")), words, similarity)
     kept = groups.filter(F.col("component_id") == F.col("doc_id")).select(F.col("doc_id").alias("_kept"))
-    return rows.join(kept, F.col("_id") == F.col("_kept"), "left_semi").select(*docs.columns)
+    return rows.join(kept, F.col("_id") == F.col("_kept"), "left_semi").select("_doc.*")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ ROUNDS = 8
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 IP = rf"(?<![\w.]){OCTET}(?:\.{OCTET}){{3}}(?!\w|\.\d)"
-DATE = r"(?<![\w/.-])(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d([./])[01]\d\1(?:19|20)\d\d)(?![\w/-]|\.\d)"
+DATE = r"(?<![\w/.-])(?:(?:19|20)\d\d-[01]\d-[0-3]\d|(?:19|20)\d\d/[01]\d/[0-3]\d|[0-3]\d([./])[0-3]\d\1(?:19|20)\d\d)(?![\w/-]|\.\d)"
 SSN = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
 CARD = r"(?<![\w+])\d(?:[ -]?\d){12,18}(?![\w-])"
 IBAN = r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
@@ -129,26 +129,30 @@ def other_ip(value: Column, key: str, inverse: bool) -> Column:
 
 
 def other_date(value: Column, key: str, inverse: bool) -> Column:
-    """Another day of the years 1900 to 2099; text that names no such day stays."""
-    iso = value.rlike(r"^\d{4}-")
-    dots = value.contains(".")
-    day = F.coalesce(
-        F.try_to_date(value, "yyyy-MM-dd"), F.try_to_date(value, "dd.MM.yyyy"), F.try_to_date(value, "dd/MM/yyyy")
-    )
-    number = F.datediff(day, F.lit(FIRST_DAY).cast("date")).cast("bigint")
+    """Another day of the years 1900 to 2099; text that names no such day stays.
+
+    Slashes stand for day/month/year if that is a day, else for month/day/year. The
+    latter only become days that can't be read the other way, so they can be undone.
+    """
+    first = F.lit(FIRST_DAY).cast("date")
     low = DAY_PARTS[1]
-    parts = F.array(F.floor(number / low).cast("bigint"), number % low)
     sizes = F.array(*[F.lit(n).cast("bigint") for n in DAY_PARTS])
 
-    def written(moved: Column) -> Column:
-        new = F.date_add(F.lit(FIRST_DAY).cast("date"), (moved[0] * low + moved[1]).cast("int"))
-        return (
-            F.when(iso, F.date_format(new, "yyyy-MM-dd"))
-            .when(dots, F.date_format(new, "dd.MM.yyyy"))
-            .otherwise(F.date_format(new, "dd/MM/yyyy"))
-        )
+    def moved(day: Column) -> Column:
+        number = F.datediff(day, first).cast("bigint")
+        return let(permute(F.array(F.floor(number / low).cast("bigint"), number % low), sizes, key, inverse), lambda new: F.date_add(first, (new[0] * low + new[1]).cast("int")))
+
+    def moved_past_12th(day: Column) -> Column:
+        start = F.struct(day.alias("day"), F.lit(False).alias("done"))
+        step = lambda state, _: F.when(state["done"], state).otherwise(let(moved(state["day"]), lambda new: F.struct(new.alias("day"), (F.dayofmonth(new) > 12).alias("done"))))
+        return F.aggregate(F.sequence(F.lit(1), F.lit(100)), start, step, lambda state: state["day"])
 
-    return F.when(day.isNull(), value).otherwise(let(permute(parts, sizes, key, inverse), written))
+    result = value
+    for form in ("MM/dd/yyyy", "dd/MM/yyyy", "dd.MM.yyyy", "yyyy/MM/dd", "yyyy-MM-dd"):
+        day = F.try_to_date(value, form)
+        new = moved_past_12th(day) if form.startswith("MM") else moved(day)
+        result = F.when(day.isNotNull(), F.date_format(new, form)).otherwise(result)
+    return result
 
 
 def other_card(value: Column, key: str, inverse: bool) -> Column:
@@ -219,12 +223,28 @@ def other_iban(value: Column, key: str, inverse: bool) -> Column:
     return let(permute_characters(account, key, inverse), checked)
 
 
+def other_ssn(value: Column, key: str, inverse: bool) -> Column:
+    """Another valid social security number: areas 001 to 899 without 666, no group 00, no serial 0000."""
+    area, group, serial = (F.split_part(value, F.lit("-"), F.lit(i)).cast("bigint") for i in (1, 2, 3))
+    parts = F.array(area - F.when(area > 666, 2).otherwise(1), group - 1, serial - 1)
+    sizes = F.array(*[F.lit(n).cast("bigint") for n in (898, 99, 9999)])
+
+    def written(new: Column) -> Column:
+        return F.format_string("%03d-%02d-%04d", new[0] + F.when(new[0] >= 665, 2).otherwise(1), new[1] + 1, new[2] + 1)
+
+    return let(permute(parts, sizes, key, inverse), written)
+
+
 def other_number(value: Column, key: str, inverse: bool) -> Column:
-    """The last ten digits are permuted, so a country code in front stays."""
+    """The last ten digits are permuted, so a country code in front stays.
+
+    Digit groups without ``+`` or brackets are a phone number if they have 10 or 11 digits; others stay.
+    """
     digits = F.regexp_replace(value, r"\D", "")
     kept = F.greatest(F.length(digits) - 10, F.lit(0))
     tail = F.substring(digits, kept + 1, F.length(digits))
-    return refill(value, F.concat(F.substring(digits, F.lit(1), kept), permute_characters(tail, key, inverse)))
+    new = refill(value, F.concat(F.substring(digits, F.lit(1), kept), permute_characters(tail, key, inverse)))
+    return F.when(value.rlike(r"[+(]") | F.length(digits).isin(10, 11), new).otherwise(value)
 
 
 def pseudonym(value: Column, key: str, inverse: bool = False) -> Column:
@@ -238,6 +258,7 @@ def pseudonym(value: Column, key: str, inverse: bool = False) -> Column:
         F.when(value.contains("@"), other_email(value, key, inverse))
         .when(value.rlike(rf"^{OCTET}(\.{OCTET}){{3}}$"), other_ip(value, key, inverse))
         .when(value.rlike(f"^(?:{DATE})$"), other_date(value, key, inverse))
+        .when(value.rlike(f"^(?:{SSN})$"), other_ssn(value, key, inverse))
         .when(is_iban, F.when(valid_iban, other_iban(value, key, inverse)).otherwise(value))
         .when(is_card & luhn, other_card(value, key, inverse))
         .when(is_card & ~value.startswith("+"), other_card_inside(value, key, inverse))
@@ -248,7 +269,8 @@ def pseudonym(value: Column, key: str, inverse: bool = False) -> Column:
 def pseudonymise(text: Column, key: str, inverse: bool = False) -> Column:
     """A struct of the changed ``text`` and the number of values ``replaced`` in it.
 
-    Null stays null. Text around the values is left as it is.
+    Null stays null, an empty text empty. Text around the values is left as it is, and
+    equal values get equal pseudonyms in every row, repeated rows included.
     """
 
     def joined(found: Column) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.llm.anchors import WINDOW, stretches
-from txnlake.llm.common import blocks, in_parts, let, read_documents, stored, text_bytes, whole_groups
+from txnlake.llm.common import blocks, id_of_text, in_parts, let, read_documents, repeated_ids, stored, text_bytes, whole_groups
 from txnlake.llm.suffixes import suffix_order
 from txnlake.llm.words import running_hash, span_hash
 
@@ -152,9 +152,19 @@ def kept_bytes(text: Column, ranges: Column) -> Column:
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_bytes, n_removed, n_spans, kept`` for every document; a null text counts as empty."""
-    found = repeated_ranges(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("start", "end")).alias("_ranges"))
-    joined = docs.select("doc_id", "text").join(found, F.col("doc_id") == F.col("_id"), "left")
+    """``doc_id, n_bytes, n_removed, n_spans, kept`` for every row of ``docs``.
+
+    A null text counts as empty. Rows without an id, and rows that share one, are
+    documents of their own: a row stored twice repeats itself and loses every passage.
+    An empty table gives no rows. Other columns don't matter.
+    """
+    rows, key, often = docs.select("doc_id", "text"), "doc_id", repeated_ids(docs)
+    if not often.isEmpty():
+        marked = rows.join(often.withColumn("_again", F.lit(True)), F.col("doc_id").eqNullSafe(F.col("_often")), "left")
+        rows, key = marked.select("doc_id", "text", F.when(F.col("_again"), id_of_text("doc_id", "text")).otherwise(F.col("doc_id")).alias("_key")), "_key"
+    ranges = repeated_ranges(rows.select(F.col(key).alias("doc_id"), "text"))
+    found = ranges.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("start", "end")).alias("_ranges"))
+    joined = rows.join(found, F.col(key) == F.col("_id"), "left")
     changed = joined.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"), kept_bytes(F.col("text"), F.col("_ranges")).alias("_new"))
     return changed.select("doc_id", "n_bytes", F.col("_new.removed").alias("n_removed"), F.col("_new.spans").alias("n_spans"), "_new.kept")
 

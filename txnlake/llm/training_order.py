@@ -9,6 +9,8 @@ can seek to any training step and resume there.
 
 from __future__ import annotations
 
+import uuid
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,9 +19,10 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlake.llm.common import read_documents
+from txnlake.llm.common import read_documents, stored
 from txnlake.llm.packing import SEQUENCE_TOKENS, pack
 from txnlake.llm.tokens import tokenizer_path
+from txnlake.session import new_work_dir
 
 SHARD_SEQUENCES, ROUNDS = 4096, 6
 SEQUENCE_SCHEMA = "slot bigint, shard int, sequence_id bigint, doc_ids array<bigint>, ids binary"
@@ -87,38 +90,48 @@ def in_training_order(pieces: DataFrame, key: int, length: int = SEQUENCE_TOKENS
 
 
 def write_shards(sequences: DataFrame, folder: str) -> DataFrame:
-    """Write each shard as one file of its sequences' ids alone; returns ``shard, sequences, path``.
+    """Write each shard as one file of its sequences' ids alone, and tell where every sequence lies.
 
-    ``folder`` is a URI that all executors reach. Slot s begins at byte
-    (s mod 4096) * 2 * length of its shard. A file appears under its name only
-    when it is complete, so a task that is run again leaves the same files.
+    Returns ``slot, shard, sequence_id, doc_ids, path, position, ids_crc32``: the ids begin
+    at byte ``position`` of the file ``path``. ``folder`` is a URI that all executors reach.
+    A file appears under its name only when it is complete. Every attempt of a task writes
+    to a name of its own, and all attempts write the same bytes.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = fs.FileSystem.from_uri(folder)
-        shard, out, written = None, None, 0
+        store.create_dir(path)
+        shard, out, hidden, written = None, None, "", []
 
         def close() -> pa.RecordBatch:
             out.close()
-            store.move(f"{path}/.{shard:06d}.part", f"{path}/{shard:06d}.bin")
-            return pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()), "sequences": [written], "path": [f"{folder}/{shard:06d}.bin"]})
+            name = f"{shard:06d}.bin"
+            if store.get_file_info(f"{path}/{name}").type == fs.FileType.NotFound:
+                store.move(hidden, f"{path}/{name}")
+            else:
+                store.delete_file(hidden)
+            return pa.RecordBatch.from_pylist([row | {"path": f"{folder}/{name}"} for row in written], arrow_schema)
 
-        store.create_dir(path)
         for batch in batches:
-            for number, ids in zip(batch["shard"].to_pylist(), batch["ids"].to_pylist()):
-                if number != shard:
+            for row in batch.to_pylist():
+                if row["shard"] != shard:
                     if out:
                         yield close()
-                    shard, written = number, 0
-                    out = store.open_output_stream(f"{path}/.{shard:06d}.part")
+                    shard, written, hidden = row["shard"], [], f"{path}/.{row['shard']:06d}-{uuid.uuid4().hex}"
+                    out = store.open_output_stream(hidden)
+                ids = row.pop("ids")
                 out.write(ids)
-                written += 1
+                written.append(row | {"position": len(written) * len(ids), "ids_crc32": zlib.crc32(ids)})
         if out:
             yield close()
 
-    return sequences.select("shard", "ids").mapInArrow(write, "shard int, sequences bigint, path string")
+    arrow_schema = pa.schema(
+        [("slot", pa.int64()), ("shard", pa.int32()), ("sequence_id", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("path", pa.string()), ("position", pa.int64()), ("ids_crc32", pa.int64())]
+    )
+    return sequences.mapInArrow(write, "slot bigint, shard int, sequence_id bigint, doc_ids array<bigint>, path string, position bigint, ids_crc32 bigint")
 
 
-def training_sequences(spark: SparkSession, tables_dir: str, key: int = 20) -> DataFrame:
-    """All documents as sequences of 1,024 ids in training order."""
-    return in_training_order(pack(read_documents(spark, tables_dir), tokenizer_path()), key)
+def training_shards(spark: SparkSession, tables_dir: str, key: int = 20) -> DataFrame:
+    """Write all documents as sequences of 1,024 ids in training order; returns where each sequence lies."""
+    sequences = in_training_order(pack(read_documents(spark, tables_dir), tokenizer_path()), key)
+    return stored(write_shards(sequences, new_work_dir(spark, "training-shards")), "training-slots")

@@ -40,10 +40,20 @@ def as_matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return ids, lists.flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)
 
 
+def once_each(ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each id with one vector, the smallest if several are stored. All rows of an id lie in one block."""
+    if len(np.unique(ids)) == len(ids):
+        return ids, vectors
+    order = np.lexsort((*vectors.T[::-1], ids))
+    first = order[np.unique(ids[order], return_index=True)[1]]
+    return ids[first], vectors[first]
+
+
 def search_blocks(vectors: DataFrame, is_query: Column, search: Search, neighbours: int, score_type: str) -> DataFrame:
     """The best ``neighbours`` of each query: ``query_id, rank, vec_id, score``.
 
-    Ties go to the smaller id. Only vectors of equal length are compared.
+    Ties go to the smaller id. Only vectors of equal length are compared. An id that is
+    stored more than once counts once. An empty table gives no rows.
     """
     sized = vectors.withColumn("length", F.size("vector"))
     queries = sized.filter(is_query)
@@ -58,8 +68,8 @@ def search_blocks(vectors: DataFrame, is_query: Column, search: Search, neighbou
     def pairs(asked: pa.Table, found: pa.Table) -> pa.Table:
         columns = [pa.array([], pa.int64()), pa.array([], pa.int64()), pa.array([], pa.float64() if score_type == "double" else pa.int64())]
         if len(asked) and len(found):
-            query_ids, query_vectors = as_matrix(asked)
-            rows, ids, scores = search(query_ids, query_vectors, *as_matrix(found))
+            query_ids, query_vectors = once_each(*as_matrix(asked))
+            rows, ids, scores = search(query_ids, query_vectors, *once_each(*as_matrix(found)))
             columns = [pa.array(query_ids[rows]), pa.array(ids), pa.array(scores)]
         return pa.table(columns, ["query_id", "vec_id", "score"])
 
