@@ -334,3 +334,12 @@ def test_rows_without_an_id_or_with_a_shared_one(spark):
     planned = mixture.mix(table, [1]).agg(F.sum("taken")).first()[0]
     delivered = mixture.mixed_documents(table, [1]).agg(F.sum(mixture.n_words(F.col("text")))).first()[0]
     assert planned <= delivered <= planned + 2
+
+
+@pytest.mark.parametrize("bitmaps", [1, 8192])
+def test_rough_filter_misses_none(spark, monkeypatch, bitmaps):
+    monkeypatch.setattr(common, "BITMAPS", bitmaps)
+    rows = spark.range(40_000).withColumnRenamed("id", "doc_id")
+    kept = {r.doc_id for r in common.roughly_among(rows, "doc_id", spark.range(0, 40_000, 10)).collect()}
+    assert set(range(0, 40_000, 10)) <= kept and len(kept) < 10_000
+    assert common.roughly_among(rows, "doc_id", spark.range(0)).count() == 0

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlake.llm.common import id_of_text, in_parts, read_documents, repeated_ids, stored, text_bytes, whole_groups
+from txnlake.llm.common import id_of_text, in_parts, read_documents, repeated_ids, roughly_among, stored, text_bytes, whole_groups
 from txnlake.llm.components import components
 from txnlake.llm.signature_tree import linked, signature
 from txnlake.llm.words import shingle_sets
@@ -120,10 +120,11 @@ def duplicate_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) -
     counts = counts.filter("_size > 1").groupBy("_size", "_least", "_holders").agg(F.min("shingle").alias("shingle"))
     marks = described.select(F.col("doc_id").alias("_id"), "size", "signature")
     met = in_parts(meetings, "shingle", counts).join(marks, F.col("doc_id") == F.col("_id")).drop("_id")
-    candidates = components(links(met, "shingle", similarity, exact=False))
+    candidates = stored(components(links(met, "shingle", similarity, exact=False)), "candidates")
 
     wanted = candidates.select(F.col("id").alias("_id"), F.col("component").alias("_group"))
-    again = docs.join(wanted, F.col("doc_id") == F.col("_id")).select(F.col("doc_id"), "text")
+    texts = roughly_among(docs, "doc_id", wanted.select("_id"))
+    again = texts.join(wanted, F.col("doc_id") == F.col("_id")).select("doc_id", "text")
     sets = shingle_rows(again, words, "doc_id bigint, size int, signature binary, shingles binary", lambda found: (len(found), signature(found), found.tobytes()))
     grouped = sets.join(wanted, F.col("doc_id") == F.col("_id")).drop("_id").withColumnRenamed("_group", "candidate")
     sizes = candidates.groupBy(F.col("component").alias("candidate")).agg(F.count(F.lit(1)).alias("_size"))
