@@ -113,11 +113,16 @@ def duplicate_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) -
     single = described.join(same.select("one"), F.col("doc_id") == F.col("one"), "left_semi")
 
     # Signatures follow only to the few shingles that documents share.
-    meetings = single.select("doc_id", F.explode("first").alias("shingle"))
+    sized = single.select("doc_id", "size", F.explode("first").alias("shingle"))
+    meetings = sized.drop("size")
     # Near copies meet at many shingles that the same documents hold; one of these is enough.
     holders = F.coalesce(F.try_sum(F.shiftright(F.xxhash64("doc_id"), 16)), F.col("shingle"))
-    counts = meetings.groupBy("shingle").agg(F.count(F.lit(1)).alias("_size"), F.min("doc_id").alias("_least"), holders.alias("_holders"))
-    counts = counts.filter("_size > 1").groupBy("_size", "_least", "_holders").agg(F.min("shingle").alias("shingle"))
+    counts = sized.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("_size"), F.min("doc_id").alias("_least"), holders.alias("_holders"), F.min("size").alias("_small"), F.max("size").alias("_large")
+    )
+    # Two sets can only be similar if their sizes are.
+    may_link = (F.col("_size") > 2) | (F.col("_size") == 2) & (F.col("_small") >= similarity * F.col("_large") - 1e-6)
+    counts = counts.filter(may_link).groupBy("_size", "_least", "_holders").agg(F.min("shingle").alias("shingle"))
     marks = described.select(F.col("doc_id").alias("_id"), "size", "signature")
     met = in_parts(meetings, "shingle", counts).join(marks, F.col("doc_id") == F.col("_id")).drop("_id")
     candidates = stored(components(links(met, "shingle", similarity, exact=False)), "candidates")
