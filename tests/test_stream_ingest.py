@@ -62,6 +62,18 @@ def test_files_load_once_across_restarts(spark, scratch_dir):
     assert report.state == "STOPPED" and report.files_loaded == 3 and report.rows_loaded == 4
 
 
+def test_small_files_of_one_batch_are_stored_together(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    targets = LoadTargets.under(os.path.join(scratch_dir, "lake"))
+    for i in range(6):
+        put(landing, f"{i}.csv", HEADER + record(f"t{i}"))
+    query = start_landing_ingest(spark, landing, targets, os.path.join(scratch_dir, "ckpt"), available_now=True)
+    query.awaitTermination()
+    raw = targets.read(spark, "raw")
+    assert sorted(r.txn_id for r in raw.collect()) == [f"t{i}" for i in range(6)]
+    assert len(raw.inputFiles()) == 1
+
+
 def test_files_of_other_loads_stay_out(spark, scratch_dir):
     """A batch load and an earlier stream brought files in; a new stream takes only the rest, with its first batch too."""
     landing = os.path.join(scratch_dir, "landing")
