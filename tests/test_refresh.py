@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from tests.oracle import norm
+from txnlake.operators import quality
 from txnlake.plans import dashboard, refresh
 from txnlake.schema import RAW_SCHEMA
 
@@ -87,3 +88,10 @@ def test_refresh_by_load_stops_and_resumes(spark, sf0001):
     assert {(r.batches_first_run, r.batches_second_run) for r in found.collect()} == {(2, loads - 2)}
     expected = dashboard.revenue_per_minute_all(spark, sf0001)
     assert found.select(*expected.columns).exceptAll(expected).count() == 0 == expected.exceptAll(found.select(*expected.columns)).count()
+
+
+def test_version_history_moves_whole_rows_once(spark):
+    rows = [_raw_row("a", 1, "APPROVED", False, "1.00", 2)] * 2 + [_raw_row("a", 1, None, False, "1.00", 3), _raw_row("b", 1, "APPROVED", False, "1.00", 3)]
+    found = quality.version_history(spark.createDataFrame(rows, RAW_SCHEMA))
+    assert [(r.txn_id, r.versions, r.distinct_versions, r.statuses, r.latest_status) for r in found.collect()] == [("a", 3, 2, 1, None)]
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()

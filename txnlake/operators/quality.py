@@ -44,17 +44,33 @@ def refund_flag_mismatch(raw: DataFrame) -> DataFrame:
 
 
 def version_history(raw: DataFrame) -> DataFrame:
-    """Ids stored more than once: versions, distinct versions, load span, final status."""
+    """Ids stored more than once: versions, distinct versions, load span, final status.
+
+    Whole rows are shuffled once, by id and load. Equal rows and the versions of one load are
+    counted there, so that only one short row for each id and load goes on.
+    """
+    together = raw.filter(F.col("txn_id").isNotNull()).select(*RAW_COLUMNS).repartition("txn_id", "ingested_at")
+    loads = (
+        together.groupBy(*RAW_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .groupBy("txn_id", "ingested_at")
+        .agg(
+            F.sum("_copies").alias("_versions"),
+            F.count(F.lit(1)).alias("_distinct"),
+            F.collect_set("status").alias("_statuses"),
+            F.max_by("status", F.struct(*TIE_COLUMNS)).alias("_latest"),
+        )
+    )
     return (
-        raw.filter(F.col("txn_id").isNotNull())
-        .groupBy("txn_id")
+        loads.groupBy("txn_id")
         .agg(
-            F.count(F.lit(1)).alias("versions"),
-            F.count_distinct(F.struct(*RAW_COLUMNS)).alias("distinct_versions"),
+            F.sum("_versions").alias("versions"),
+            F.sum("_distinct").alias("distinct_versions"),
             F.min("ingested_at").alias("first_ingested_at"),
             F.max("ingested_at").alias("last_ingested_at"),
-            F.count_distinct("status").alias("statuses"),
-            F.max_by("status", version_key()).alias("latest_status"),
+            F.size(F.array_distinct(F.flatten(F.collect_set("_statuses")))).cast("bigint").alias("statuses"),
+            # A struct, because max_by passes over rows whose order is NULL.
+            F.max_by("_latest", F.struct("ingested_at")).alias("latest_status"),
         )
         .filter(F.col("versions") > 1)
     )
