@@ -7,6 +7,7 @@ from tests.oracle import norm
 from txnlake.operators import quality
 from txnlake.plans import dashboard, refresh
 from txnlake.schema import RAW_SCHEMA
+from txnlake.streaming.state import first_rows
 
 
 def _raw_row(txn_id, minute, status, refund, amount, ingested_minute):
@@ -90,6 +91,11 @@ def test_refresh_by_load_stops_and_resumes(spark, sf0001):
     assert found.select(*expected.columns).exceptAll(expected).count() == 0 == expected.exceptAll(found.select(*expected.columns)).count()
 
 
+def test_new_store_moves_rows_once(spark, sf0001):
+    plan = first_rows(spark.read.parquet(f"{sf0001}/transactions_raw.parquet"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_version_history_moves_whole_rows_once(spark):
     rows = [_raw_row("a", 1, "APPROVED", False, "1.00", 2)] * 2 + [_raw_row("a", 1, None, False, "1.00", 3), _raw_row("b", 1, "APPROVED", False, "1.00", 3)]
     found = quality.version_history(spark.createDataFrame(rows, RAW_SCHEMA))
