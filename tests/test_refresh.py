@@ -3,10 +3,13 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from tests.oracle import norm
 from txnlake.operators import quality
 from txnlake.plans import dashboard, refresh
 from txnlake.schema import RAW_SCHEMA
+from txnlake.streaming.live import LiveLayers
 from txnlake.streaming.state import first_rows
 
 
@@ -91,6 +94,29 @@ def test_refresh_by_load_stops_and_resumes(spark, sf0001):
     assert found.select(*expected.columns).exceptAll(expected).count() == 0 == expected.exceptAll(found.select(*expected.columns)).count()
 
 
+def test_each_load_is_committed_by_itself(spark, scratch_dir):
+    """Many loads are added in few jobs, and the stored minutes read right after every one of them."""
+    rows = [_raw_row("a", 1, "APPROVED", False, "10.00", 2), _raw_row("a", 5, "REFUNDED", True, "10.00", 3), _raw_row("b", 1, "APPROVED", False, "5.00", 3)]
+    rows += [_raw_row("a", 1, "APPROVED", False, "7.00", 4), _raw_row(None, 1, "APPROVED", False, "1.00", 5), _raw_row("b", 1, "DECLINED", False, "0.00", 6)]
+    raw = spark.createDataFrame(rows, RAW_SCHEMA)
+    layers = LiveLayers(scratch_dir)
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("loads", "loads")
+    assert refresh.apply_batches(spark, raw, layers, "load", 4) == 4
+    assert len(tracker.getJobIdsForGroup("loads")) < 25
+    spark.sparkContext.setJobGroup("other", "other")
+    runs = layers.rollups._runs(spark)
+    after = {}
+    for number in range(1, 5):
+        state = runs.at(spark, number)
+        minutes = runs.read(spark, state.runs).filter("rollup = 'minute'").groupBy("txn_minute").agg(F.sum("net_sum"), F.sum("txn_count"))
+        after[number] = {r[0].minute: (str(r[1]), r[2]) for r in minutes.collect() if r[2]}
+    assert after == {1: {1: ("10.00", 1)}, 2: {5: ("-10.00", 1), 1: ("5.00", 1)}, 3: {1: ("12.00", 2)}, 4: {1: ("12.00", 2)}}
+    assert refresh.apply_batches(spark, raw, layers, "load") == 1
+    assert [(r.txn_minute.minute, str(r.amount_net_usd), r.txn_count) for r in layers.rollups.current(spark).collect()] == [(1, "7.00", 2)]
+    assert {r.txn_id: str(r.amount_usd) for r in layers.clean(spark).collect()} == {"a": "7.00", "b": "0.00"}
+
+
 def test_new_store_moves_rows_once(spark, sf0001):
     plan = first_rows(spark.read.parquet(f"{sf0001}/transactions_raw.parquet"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
