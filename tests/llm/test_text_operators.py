@@ -239,7 +239,17 @@ def test_toxicity_on_documents_not_learned_from(spark, sf001):
 def small_network():
     texts = [prose(30) + (" nasty" if i % 2 else "") for i in range(80)]
     hashed = [next(toxicity.words_of(*text_bytes(pa.array([text]))))[2] for text in texts]
-    return toxicity.learn(hashed, ["en"] * 80, [i % 2 for i in range(80)])
+    documents = [(words, i % 2, "en", i % 8 > 5) for i, words in enumerate(hashed)]
+    return toxicity.learn(lambda work: work(iter(documents)), ["en"])
+
+
+def test_toxicity_trains_on_every_document(monkeypatch):
+    """However few documents fit in memory and however rare a label is, none is left out."""
+    monkeypatch.setattr(toxicity, "CHUNK_DOCUMENTS", 1000)
+    documents = [(np.full((1, 3), i, np.int32), int(i % 500 == 0), "en", False) for i in range(5200)]
+    parts = list(toxicity.chunks(iter(documents)))
+    seen = [parts[p][0][i][0, 0] for p in range(len(parts)) for batch in toxicity.batches_of(parts[p][1], 0, np.random.default_rng(1)) for i in batch]
+    assert len(parts) == 6 and set(seen) == set(range(5200))
 
 
 @pytest.mark.parametrize("block, words", [(64, 5), (500, 1000), (20, 1)])

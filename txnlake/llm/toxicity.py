@@ -3,36 +3,44 @@
 A word's vector is the sum of hashed embeddings of the word and of its first
 bytes, so inflected forms share what their stem means. Filters over one, two and
 three words slide over the whole text, the strongest response of each filter
-counts, and a logistic layer turns these into a score. The network is trained
-here with numpy on a balanced sample of whole documents; their words are hashed in Spark tasks. Its threshold is calibrated for
+counts, and a logistic layer turns these into a score. Every labelled document
+takes part in training: each Spark partition trains a copy of the network on all of
+its documents, and the copies are averaged. The threshold is calibrated for
 each language on texts kept aside, and scores are scaled so that every language's
 threshold lies at 0.7. The language is told from the text's words alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlake.llm.common import blocks, held_out, read_documents, sample_each, text_bytes
+from txnlake.llm.common import blocks, held_out, read_documents, text_bytes
 from txnlake.llm.words import running_hash, span_hash, word_spans
 from txnlake.sources.tables import read_table
 
 THRESHOLD = 0.7
-# The sample that the network learns from: documents of each label, with their whole texts.
-SAMPLE_DOCUMENTS = 1500
 BUCKETS, SIZE, FILTERS, WIDTHS = 1 << 16, 12, 8, (1, 2, 3)
 STEMS = (4, 5)  # bytes
 # Words of one document that are looked at together.
 PIECE_WORDS = 1 << 17
-# Words of fewer sample documents carry no weight.
+# Words of fewer documents carry no weight.
 LEAST_DOCUMENTS = 3
+# A partition with few documents goes through them again until it has made this many steps.
 STEPS, BATCH, RATE = 200, 32, 0.1
+# Documents and words that a partition holds in memory at a time while it trains.
+CHUNK_DOCUMENTS, CHUNK_WORDS = 4096, 1 << 21
+# Scores are counted in this many equal steps to find thresholds.
+BINS = 10_000
+
+# Word buckets of a document, its label, its language, and whether it is kept aside for calibration.
+Document = tuple[np.ndarray, int, str | None, bool]
 
 
 def letters() -> np.ndarray:
@@ -126,20 +134,47 @@ def words_of(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.nda
         yield first, inside, buckets, owner, len(inside) == 2 and bool(inside[1] < bounds[first + 1])
 
 
-def train(buckets: list[np.ndarray], toxic: np.ndarray, seed: int = 3) -> Network:
-    """Adagrad on the log loss. Only the strongest response of each filter passes a gradient back."""
+def first_network(seen: np.ndarray, in_toxic: np.ndarray, share: float, seed: int = 3) -> Network:
+    """The network that training begins with, from how many documents, and toxic ones, have each word."""
     random = np.random.default_rng(seed)
-    found = [np.unique(b) for b in buckets]
-    seen = np.bincount(np.concatenate(found), minlength=BUCKETS)
-    in_toxic = np.bincount(np.concatenate(found), np.repeat(toxic, [len(f) for f in found]), BUCKETS)
     live = (seen >= LEAST_DOCUMENTS).astype(np.float32)[:, None]
     words = random.normal(0, 0.1, (BUCKETS, SIZE)).astype(np.float32) * live
     filters = [random.normal(0, 0.3, (w, SIZE, FILTERS)).astype(np.float32) for w in WIDTHS]
     net = Network(words, filters, np.abs(random.normal(0, 0.3, FILTERS * len(WIDTHS))) * np.tile([1, -1], FILTERS * len(WIDTHS) // 2))
     # One coordinate and one filter begin with how far a word's documents are toxic more often than others.
-    share = toxic.mean()
     net.words[:, 0] = live[:, 0] * 0.2 * (in_toxic - share * seen) / np.sqrt(seen * share * (1 - share) + 1)
     net.filters[0][0, :, 0], net.filters[0][0, 0, 0], net.output[0] = 0, 1, 1
+    return net
+
+
+def chunks(documents: Iterator[Document]) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+    """Buckets and labels of all documents that have words, as many at a time as fit in memory."""
+    buckets, toxic, words = [], [], 0
+    for found, label, _, _ in documents:
+        if len(found):
+            buckets.append(found)
+            toxic.append(label)
+            words += len(found)
+        if len(buckets) >= CHUNK_DOCUMENTS or words >= CHUNK_WORDS:
+            yield buckets, np.array(toxic, np.float64)
+            buckets, toxic, words = [], [], 0
+    if buckets:
+        yield buckets, np.array(toxic, np.float64)
+
+
+def batches_of(toxic: np.ndarray, least: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+    """Batches that hold both labels alike and together every document; those of the rarer label come again."""
+    groups = [random.permutation(np.flatnonzero(toxic == label)) for label in (0, 1)]
+    groups = [group for group in groups if len(group)]
+    half = BATCH // 2
+    for step in range(max(-(-max(map(len, groups)) // half), least if len(groups) == 2 else 0)):
+        yield np.concatenate([group.take(np.arange(step * half, (step + 1) * half), mode="wrap") for group in groups])
+
+
+def train(net: Network, documents: Iterator[Document], seed: int = 3) -> int:
+    """Adagrad on the log loss of all documents; returns their number. Only the strongest response of each filter passes a gradient back."""
+    random = np.random.default_rng(seed)
+    live = net.words.any(1).astype(np.float32)[:, None]
     squares = [np.full_like(x, 1e-3) for x in (net.words, *net.filters, net.output)]
     column = np.arange(FILTERS * len(WIDTHS))
 
@@ -147,104 +182,138 @@ def train(buckets: list[np.ndarray], toxic: np.ndarray, seed: int = 3) -> Networ
         total[rows] += slope**2
         weights[rows] -= RATE * slope / np.sqrt(total[rows])
 
-    # Each step draws both labels alike, however rare one is in a small sample.
-    groups = [np.flatnonzero(toxic == label) for label in (0, 1)]
-    for _ in range(STEPS if min(map(len, groups)) else 0):
-        batch = np.concatenate([random.choice(group, BATCH // 2) for group in groups])
-        owner = np.repeat(np.arange(len(batch)), [len(buckets[i]) for i in batch])
-        joined = np.concatenate([buckets[i] for i in batch])
-        vectors, places, found = net.responses(joined, owner)
-        begins = np.searchsorted(owner, np.arange(len(batch) + 1))
-        strongest = np.stack([begins[d] + found[begins[d] : begins[d + 1]].argmax(0) for d in range(len(batch))])
-        pooled = np.maximum(found[strongest, column], 0)
-        error = (net.score(pooled) - toxic[batch]) / len(batch)
-        back = error[:, None] * net.output * (pooled > 0)
-        move(net.output, squares[-1], pooled.T @ error)
-        net.bias -= RATE * float(error.sum())
-        touched, slopes = [], []
-        for k, width in enumerate(WIDTHS):
-            part = slice(k * FILTERS, (k + 1) * FILTERS)
-            slope = np.zeros_like(net.filters[k])
-            for j in range(width):
-                at = places[strongest[:, part]] + j
-                slope[j] = np.einsum("dfs,df->sf", vectors[at], back[:, part])
-                word = np.searchsorted(places, at)
-                real = (word < len(places)) & (places[np.minimum(word, len(places) - 1)] == at)
-                touched.append(joined[word[real]])
-                slopes.append((back[:, part, None] * net.filters[k][j].T[None])[real])
-            move(net.filters[k], squares[k + 1], slope)
-        touched, slopes = np.concatenate(touched), np.concatenate(slopes)
-        rows, which = np.unique(touched, return_inverse=True)
-        total = np.zeros((len(rows), SIZE), np.float32)
-        np.add.at(total, which.reshape(touched.shape), slopes[:, None])
-        move(net.words, squares[0], total * live[rows], rows)
-    return net
-
-
-def threshold(scores: np.ndarray, toxic: np.ndarray) -> float:
-    """The cut between two scores that best keeps toxic texts above; a false alarm counts five times."""
-    order = np.argsort(scores)
-    scores, toxic = scores[order], toxic[order]
+    trained = 0
+    for buckets, toxic in chunks(documents):
+        for batch in batches_of(toxic, 0 if trained else STEPS, random):
+            owner = np.repeat(np.arange(len(batch)), [len(buckets[i]) for i in batch])
+            joined = np.concatenate([buckets[i] for i in batch])
+            vectors, places, found = net.responses(joined, owner)
+            begins = np.searchsorted(owner, np.arange(len(batch) + 1))
+            strongest = np.stack([begins[d] + found[begins[d] : begins[d + 1]].argmax(0) for d in range(len(batch))])
+            pooled = np.maximum(found[strongest, column], 0)
+            error = (net.score(pooled) - toxic[batch]) / len(batch)
+            back = error[:, None] * net.output * (pooled > 0)
+            move(net.output, squares[-1], pooled.T @ error)
+            net.bias -= RATE * float(error.sum())
+            touched, slopes = [], []
+            for k, width in enumerate(WIDTHS):
+                part = slice(k * FILTERS, (k + 1) * FILTERS)
+                slope = np.zeros_like(net.filters[k])
+                for j in range(width):
+                    at = places[strongest[:, part]] + j
+                    slope[j] = np.einsum("dfs,df->sf", vectors[at], back[:, part])
+                    word = np.searchsorted(places, at)
+                    real = (word < len(places)) & (places[np.minimum(word, len(places) - 1)] == at)
+                    touched.append(joined[word[real]])
+                    slopes.append((back[:, part, None] * net.filters[k][j].T[None])[real])
+                move(net.filters[k], squares[k + 1], slope)
+            touched, slopes = np.concatenate(touched), np.concatenate(slopes)
+            rows, which = np.unique(touched, return_inverse=True)
+            total = np.zeros((len(rows), SIZE), np.float32)
+            np.add.at(total, which.reshape(touched.shape), slopes[:, None])
+            move(net.words, squares[0], total * live[rows], rows)
+        trained += len(buckets)
+    return trained
+
+
+def threshold(counts: np.ndarray) -> float:
+    """The cut that best keeps toxic texts above, from the number of texts of both labels at each score; a false alarm counts five times."""
+    clean, toxic = counts
     missed = np.concatenate([[0], np.cumsum(toxic)]) / max(toxic.sum(), 1)
-    alarms = np.concatenate([np.cumsum((1 - toxic)[::-1])[::-1], [0]]) / max((1 - toxic).sum(), 1)
-    edges = np.concatenate([[0], scores, [1]])
+    alarms = np.concatenate([np.cumsum(clean[::-1])[::-1], [0]]) / max(clean.sum(), 1)
     cost = missed + 5 * alarms
     best = np.flatnonzero(cost <= cost.min() + 1e-9)
-    widest = best[np.argmax(edges[best + 1] - edges[best])]
-    return float(np.clip((edges[widest] + edges[widest + 1]) / 2, 0.05, 0.95))
-
-
-def learn(buckets: list[np.ndarray], languages: list[str | None], toxic: list[int]) -> Network:
-    """Train on three quarters of the sample, given as hashed words, and calibrate on the rest; then train on all."""
-    full = [i for i, b in enumerate(buckets) if len(b)]
-    labels = np.array(toxic, np.float64)
-    aside = np.array([i for i in full if i % 4 == 3], int)
-    net = train([buckets[i] for i in full if i % 4 != 3], labels[[i for i in full if i % 4 != 3]])
-
-    names = sorted({x for x in languages if x is not None})
-    counts = np.full((BUCKETS, max(len(names), 1)), 0.1, np.float64)
-    for i in full:
-        if languages[i] is not None:
-            np.add.at(counts[:, names.index(languages[i])], buckets[i][:, 0], 1)
-    net.languages = np.log(counts / counts.sum(0)).astype(np.float32)
-    told = np.array([net.languages[b[:, 0]].sum(0, dtype=np.float64).argmax() for b in buckets])
-    raw = net.score(np.array([np.maximum(net.strongest(b), 0) for b in buckets]))
-    everywhere = threshold(raw[aside], labels[aside]) if labels[aside].sum() else 0.5
-    net.thresholds = np.full(net.languages.shape[1], everywhere)
-    for language in range(len(names)):
-        own = aside[told[aside] == language]
-        if labels[own].sum() >= 10:
-            net.thresholds[language] = threshold(raw[own], labels[own])
-    final = train([buckets[i] for i in full], labels[full])
-    final.languages, final.thresholds = net.languages, net.thresholds
+    widest = max(np.split(best, np.flatnonzero(np.diff(best) > 1) + 1), key=len)
+    return float(np.clip((widest[0] + widest[-1]) / 2 / BINS, 0.05, 0.95))
+
+
+def learn(total: Callable[[Callable[[Iterator[Document]], np.ndarray]], np.ndarray], names: list[str]) -> Network:
+    """Train on three quarters of the documents and calibrate on the rest; then train on all.
+
+    ``total`` applies a function to the documents of each partition and adds up the arrays it returns.
+    """
+    languages = max(len(names), 1)
+
+    def count(documents: Iterator[Document]) -> np.ndarray:
+        # For documents to train on and those aside: documents with each word, toxic ones, and how many there are.
+        found, spoken = np.zeros((2, 2, BUCKETS + 1)), np.zeros((BUCKETS, languages))
+        for buckets, toxic, lang, aside in documents:
+            if len(buckets):
+                words = np.append(np.unique(buckets), BUCKETS)
+                found[int(aside), 0, words] += 1
+                found[int(aside), 1, words] += toxic
+                if lang is not None:
+                    np.add.at(spoken[:, names.index(lang)], buckets[:, 0], 1)
+        return np.concatenate([found.ravel(), spoken.ravel()])
+
+    def trained(counts: np.ndarray, everything: bool) -> Network:
+        seen, in_toxic = counts
+        net = first_network(seen[:-1], in_toxic[:-1], in_toxic[-1] / max(seen[-1], 1))
+
+        def part(documents: Iterator[Document]) -> np.ndarray:
+            own = Network(net.words.copy(), [x.copy() for x in net.filters], net.output.copy())
+            weight = train(own, (d for d in documents if everything or not d[3]))
+            return weight * np.concatenate([own.words.ravel(), *[x.ravel() for x in own.filters], own.output, [own.bias, 1]])
+
+        sums = total(part)
+        mean = sums[:-1] / max(sums[-1], 1)
+        ends = np.cumsum([net.words.size, *[x.size for x in net.filters], net.output.size])
+        words, *filters, output, bias = np.split(mean, ends)
+        shaped = [x.reshape(like.shape).astype(np.float32) for x, like in zip(filters, net.filters)]
+        return Network(words.reshape(net.words.shape).astype(np.float32), shaped, output, float(bias[0]))
+
+    counts = total(count)
+    found, spoken = counts[: 4 * (BUCKETS + 1)].reshape(2, 2, -1), counts[4 * (BUCKETS + 1) :].reshape(BUCKETS, -1) + 0.1
+    told = np.log(spoken / spoken.sum(0)).astype(np.float32)
+    net = trained(found[0], False)
+
+    def score(documents: Iterator[Document]) -> np.ndarray:
+        scores = np.zeros((languages, 2, BINS))
+        for buckets, toxic, _, aside in documents:
+            if aside and len(buckets):
+                raw = net.score(np.maximum(net.strongest(buckets), 0))
+                scores[told[buckets[:, 0]].sum(0, dtype=np.float64).argmax(), toxic, min(int(raw * BINS), BINS - 1)] += 1
+        return scores.ravel()
+
+    scores = total(score).reshape(languages, 2, BINS)
+    everywhere = threshold(scores.sum(0)) if scores[:, 1].any() else 0.5
+    final = trained(found.sum(0), True)
+    final.languages = told
+    final.thresholds = np.array([threshold(own) if own[1].sum() >= 10 else everywhere for own in scores])
     return final
 
 
-def hashed_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each text by the buckets of its words."""
+def hashed_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Document]:
+    """Each document with its text replaced by the buckets of its words."""
     for batch in batches:
         for i in range(len(batch)):
             row = batch.slice(i, 1)
             found = [buckets for _, _, buckets, _, _ in words_of(*text_bytes(row["text"]))]
-            words = np.concatenate([np.zeros((0, 1 + len(STEMS)), np.int32), *found]).astype("<i4")
-            yield pa.RecordBatch.from_arrays([row["doc_id"], row["lang"], row["toxic"], pa.array([words.tobytes()], pa.binary())], ["doc_id", "lang", "toxic", "words"])
+            words = np.concatenate([np.zeros((0, 1 + len(STEMS)), np.int32), *found])
+            yield words, row["toxic"][0].as_py(), row["lang"][0].as_py(), row["aside"][0].as_py()
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> Network | None:
-    """A network from the documents whose label ``toxic`` is 0 or 1; None unless both labels occur.
-
-    The sample is drawn from the labels, so only its texts are read on.
-    """
+    """A network from all documents whose label ``toxic`` is 0 or 1; None unless both labels occur."""
     known = labels.filter("toxic in (0, 1)").select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
-    # About 1,500 rows of each label, so the broadcast stays small at any size.
-    chosen = F.broadcast(sample_each(known, "toxic", SAMPLE_DOCUMENTS).withColumnRenamed("doc_id", "_chosen"))
     texts = docs.filter("text is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("lang").cast("string").alias("lang"), "text")
-    sample = texts.join(chosen, F.col("doc_id") == F.col("_chosen")).select("doc_id", "lang", "text", "toxic")
-    rows = sample.mapInArrow(hashed_documents, "doc_id bigint, lang string, toxic int, words binary").orderBy(F.xxhash64("doc_id"), "doc_id", "words").collect()
-    if len({row.toxic for row in rows}) < 2:
-        return None
-    buckets = [np.frombuffer(row.words, "<i4").reshape(-1, 1 + len(STEMS)) for row in rows]
-    return learn(buckets, [row.lang for row in rows], [row.toxic for row in rows])
+    aside = (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 3).alias("aside")
+    # Read several times, so the texts are joined to their labels once.
+    labelled = texts.join(known, "doc_id").select("lang", "text", "toxic", aside).persist(StorageLevel.DISK_ONLY)
+
+    def total(work: Callable[[Iterator[Document]], np.ndarray]) -> np.ndarray:
+        def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield pa.RecordBatch.from_pydict({"numbers": pa.array([work(hashed_documents(batches)).tobytes()], pa.binary())})
+
+        return labelled.mapInArrow(part, "numbers binary").rdd.map(lambda row: np.frombuffer(row.numbers)).treeReduce(np.add)
+
+    try:
+        groups = labelled.groupBy("lang", "toxic").count().collect()
+        if len({group.toxic for group in groups}) < 2:
+            return None
+        return learn(total, sorted({group.lang for group in groups if group.lang is not None}))
+    finally:
+        labelled.unpersist()
 
 
 def toxicity_of(spark: SparkSession, net: Network | None, text: str = "text") -> Column:
