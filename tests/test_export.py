@@ -78,3 +78,8 @@ def test_round_trip_keeps_loaded_columns(spark, tables):
     assert got.count() == raw.count()
     assert expected.exceptAll(got).count() == 0
     assert got.exceptAll(expected).count() == 0
+
+
+def test_round_trip_reads_small_files_without_a_shuffle(spark, sf001):
+    back = exports.raw_wire_roundtrip(spark, sf001)
+    assert "Exchange" not in back._jdf.queryExecution().executedPlan().toString()

@@ -8,7 +8,7 @@ from txnlake.functions.clock import Instant
 from txnlake.plans.defaults import DEFAULT_LOAD_AT
 from txnlake.session import new_work_dir, use_utc
 from txnlake.sources import export
-from txnlake.sources.landing import read_folder_lines, records_from_lines, typed_rows
+from txnlake.sources.landing import landing_from_folder, landing_records, typed_rows
 from txnlake.sources.tables import read_raw
 
 
@@ -29,8 +29,11 @@ def export_wire_csv_partitioned(spark: SparkSession, tables_dir: str, rows_per_f
 
 
 def raw_wire_roundtrip(spark: SparkSession, tables_dir: str, load_at: Instant = DEFAULT_LOAD_AT) -> DataFrame:
-    """Export RAW to wire CSV and load the files back with the landing rules."""
+    """Export RAW to wire CSV and load the files back with the landing rules.
+
+    The files are small, so each is read whole; numbering its lines needs no shuffle.
+    """
     use_utc(spark)
     target = new_work_dir(spark, "wire-roundtrip")
     export.export_wire_csv(read_raw(spark, tables_dir), target)
-    return typed_rows(records_from_lines(read_folder_lines(spark, target, glob="*.csv")), load_at)
+    return typed_rows(landing_records(landing_from_folder(spark, target, glob="*.csv")), load_at)
