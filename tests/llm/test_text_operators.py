@@ -130,6 +130,9 @@ def test_training_order_holds_every_sequence_once(docs, tmp_path):
         assert sorted(training_order.slots(np.arange(count), count, 3)) == list(range(count))
     pieces = packing.pack(docs, tokenizer_path())
     ordered = training_order.in_training_order(pieces, key=4)
+    # Python gets numbers to permute, not thousands of pieces at a time.
+    to_python = re.findall(r"ArrowEvalPython \[(.*?)\]", ordered._jdf.queryExecution().optimizedPlan().toString())
+    assert to_python and not any("ids#" in arguments for arguments in to_python)
     rows = ordered.collect()
     assert [r.slot for r in rows] == list(range(len(rows))) and {len(r.ids) for r in rows} == {2048}
     expected = {}
@@ -138,6 +141,8 @@ def test_training_order_holds_every_sequence_once(docs, tmp_path):
     for r in rows:
         own = np.frombuffer(r.ids, "<u2").tolist()
         assert own == expected[r.sequence_id] + [0] * (1024 - len(expected[r.sequence_id]))
+    narrow = training_order.in_training_order(packing.pack(docs, tokenizer_path(), width=2), key=4, width=2)
+    assert sum(len(r.ids) for r in narrow.collect()) == sum(len(r.ids) for r in ordered.collect())
     written = training_order.write_shards(ordered, f"file://{tmp_path}/shards").collect()
     assert [(w.slot, w.sequence_id, w.doc_ids, w.position) for w in written] == [(r.slot, r.sequence_id, r.doc_ids, 2048 * r.slot) for r in rows]
     assert {w.path for w in written} == {f"file://{tmp_path}/shards/000000.bin"}

@@ -28,27 +28,27 @@ def placed(tokens: DataFrame) -> DataFrame:
     return joined.withColumn("place", F.col("_start") + F.col("before")).drop("_part", "_start")
 
 
-def pack(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, width: int = 4) -> DataFrame:
     """The pieces of all documents, each in its sequence.
 
     Returns ``doc_id, start, length, doc_tokens, sequence_id, offset, ids``: the
     piece begins ``start`` ids into its document and ``offset`` ids into the
-    sequence; ``ids`` are little-endian unsigned 32-bit integers. Every document
-    ends with id 0; a null or empty text is that id alone.
+    sequence; ``ids`` are little-endian unsigned integers of ``width`` bytes, 4 or 2.
+    Every document ends with id 0; a null or empty text is that id alone.
     """
     first, last = F.col("place"), F.col("place") + F.col("tokens") - 1
 
     def piece(sequence):
         start = F.greatest(sequence * length, first)
         end = F.least((sequence + 1) * length - 1, last) + 1
-        ids = F.substring("ids", ((start - first) * 4 + 1).cast("int"), ((end - start) * 4).cast("int"))
+        ids = F.substring("ids", ((start - first) * width + 1).cast("int"), ((end - start) * width).cast("int"))
         return F.struct(
             (start - first).alias("start"), (end - start).alias("length"), sequence.alias("sequence_id"),
             (start - sequence * length).alias("offset"), ids.alias("ids"),
         )
 
     windows = F.sequence(F.floor(first / length), F.floor(last / length))
-    pieces = placed(tokenise(docs, tokenizer)).select("doc_id", F.col("tokens").alias("doc_tokens"), F.explode(F.transform(windows, piece)).alias("_piece"))
+    pieces = placed(tokenise(docs, tokenizer, width=width)).select("doc_id", F.col("tokens").alias("doc_tokens"), F.explode(F.transform(windows, piece)).alias("_piece"))
     return pieces.select("doc_id", "_piece.start", "_piece.length", "doc_tokens", "_piece.sequence_id", "_piece.offset", "_piece.ids")
 
 

@@ -1,4 +1,4 @@
-"""Token ids of texts, as little-endian unsigned 32-bit integers."""
+"""Token ids of texts, as little-endian unsigned integers."""
 
 from __future__ import annotations
 
@@ -21,8 +21,8 @@ TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 # How the vocabulary's authors cut a text before merging bytes, and its one special token.
 CUTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
-# Words whose ids a Python worker remembers at a time.
-REMEMBERED_WORDS = 1_000_000
+# Words whose ids a Python worker remembers at a time. Frequent words come back soon after all are forgotten.
+REMEMBERED_WORDS = 200_000
 # A space that more white space follows is no place to cut.
 SPACES = re.compile(r" (?=\s|$)")
 # The cuts run out of stack on about a million white-space characters in a row, so long runs are cut out first.
@@ -73,8 +73,8 @@ def word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
-def tokenise(docs: DataFrame, path: str, end: int = 0) -> DataFrame:
-    """Every document's ids, followed by ``end``, stored once.
+def tokenise(docs: DataFrame, path: str, end: int = 0, width: int = 4) -> DataFrame:
+    """Every document's ids, followed by ``end``, stored once, with ``width`` bytes for each id (4 or 2).
 
     ``part`` is the task that made the row and ``before`` the number of ids that
     the task made earlier, so a few totals are enough to place every id. A null
@@ -89,6 +89,8 @@ def tokenise(docs: DataFrame, path: str, end: int = 0) -> DataFrame:
                 piece = batch.slice(start, 1000)
                 ids = [known.text(text or "") + close for text in piece["text"].to_pylist()]
                 tokens = np.array([len(x) // 4 for x in ids], np.int64)
+                if width != 4:
+                    ids = [np.frombuffer(x, "<u4").astype(f"<u{width}").tobytes() for x in ids]
                 ends = before + np.cumsum(tokens)
                 parts = pa.array(np.full(len(ids), part, np.int32))
                 columns = [piece["doc_id"], pa.array(tokens), parts, pa.array(ends - tokens), pa.array(ids, pa.binary())]

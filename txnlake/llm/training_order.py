@@ -46,12 +46,13 @@ def slots(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
     return result.astype(np.int64)
 
 
-def in_training_order(pieces: DataFrame, key: int, length: int = SEQUENCE_TOKENS) -> DataFrame:
+def in_training_order(pieces: DataFrame, key: int, length: int = SEQUENCE_TOKENS, width: int = 4) -> DataFrame:
     """Sequences of ``length`` ids from packed pieces, one task for each shard, sorted by slot.
 
     ``ids`` holds little-endian unsigned 16-bit integers, padded with 0 to the same
     size everywhere; ``doc_ids`` lists the documents in the sequence. Written as
-    files, each part is one shard of consecutive slots.
+    files, each part is one shard of consecutive slots. ``width`` is the number of
+    bytes of each id in ``pieces``; packed with 2, they are passed on as they are.
     """
     last = pieces.agg(F.max("sequence_id")).first()[0]
     count = 0 if last is None else last + 1
@@ -82,8 +83,9 @@ def in_training_order(pieces: DataFrame, key: int, length: int = SEQUENCE_TOKENS
             yield pa.RecordBatch.from_pylist([row()], arrow_schema)
 
     arrow_schema = pa.schema([("slot", pa.int64()), ("shard", pa.int32()), ("sequence_id", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("ids", pa.binary())])
-    narrow = F.arrow_udf(lambda ids: pa.array([np.frombuffer(x, "<u4").astype("<u2").tobytes() for x in ids.to_pylist()], pa.binary()), "binary")
-    placed = pieces.select("doc_id", "sequence_id", "offset", narrow("ids").alias("ids"), slot("sequence_id").alias("slot"))
+    # The lower two of every four bytes. Spark does this row by row, while Python would get thousands of pieces at a time.
+    narrow = F.col("ids") if width == 2 else F.unhex(F.regexp_replace(F.hex("ids"), "(.{4}).{4}", "$1"))
+    placed = pieces.select("doc_id", "sequence_id", "offset", narrow.alias("ids"), slot("sequence_id").alias("slot"))
     shards = max(1, -(-count // SHARD_SEQUENCES))
     dealt = placed.repartitionById(shards, F.floor(F.col("slot") / SHARD_SEQUENCES).cast("int"))
     return dealt.sortWithinPartitions("slot", "offset").mapInArrow(assemble, SEQUENCE_SCHEMA)
@@ -133,5 +135,5 @@ def write_shards(sequences: DataFrame, folder: str) -> DataFrame:
 
 def training_shards(spark: SparkSession, tables_dir: str, key: int = 20) -> DataFrame:
     """Write all documents as sequences of 1,024 ids in training order; returns where each sequence lies."""
-    sequences = in_training_order(pack(read_documents(spark, tables_dir), tokenizer_path()), key)
+    sequences = in_training_order(pack(read_documents(spark, tables_dir), tokenizer_path(), width=2), key, width=2)
     return stored(write_shards(sequences, new_work_dir(spark, "training-shards")), "training-slots")
