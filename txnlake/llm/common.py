@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnlake.operators import bitmaps
+from txnlake.operators.bitmaps import BITMAPS
 from txnlake.session import new_work_dir
 from txnlake.sources.tables import read_table
 
@@ -19,9 +21,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Texts are worked on in blocks of about this many bytes, which fit a core's cache.
 BLOCK_BYTES = 1 << 20
 
-# Bits in each bitmap that Spark builds, and the most bitmaps that go to all tasks (32 MB).
-BITMAP_BITS, BITMAPS = 1 << 15, 1 << 13
-
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
@@ -76,19 +75,8 @@ def sample_each(df: DataFrame, key: str, rows: int, seed: str = "sample") -> Dat
 
 
 def roughly_among(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
-    """All ``rows`` whose ``key`` is in the only column of ``ids``, and a few others.
-
-    What goes to all tasks is a bitmap of hashed ids, at most ``BITMAPS`` times 4 KB. It
-    spares the other rows a shuffle; an exact join must follow. With very many ids the
-    bitmap fills up and more rows stay, but none is missed.
-    """
-    bits = min(BITMAPS, ids.count() * 16 // BITMAP_BITS + 1) * BITMAP_BITS
-    place = lambda column: F.pmod(F.xxhash64(column), F.lit(bits))
-    places = ids.select(place(F.col(ids.columns[0]).cast("bigint")).alias("_place"))
-    maps = places.groupBy(F.floor(F.col("_place") / BITMAP_BITS).alias("_map")).agg(F.bitmap_construct_agg(F.col("_place") % BITMAP_BITS).alias("_bits"))
-    own = place(F.col(key).cast("bigint"))
-    byte = F.conv(F.hex(F.substring("_bits", (F.floor(own % BITMAP_BITS / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    return rows.join(F.broadcast(maps), (F.floor(own / BITMAP_BITS) == F.col("_map")) & (F.getbit(byte, (own % 8).cast("int")) == 1), "left_semi")
+    """All ``rows`` whose ``key`` is in the only column of ``ids``, and a few others; an exact join must follow."""
+    return bitmaps.roughly_among(rows, key, ids, BITMAPS)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
