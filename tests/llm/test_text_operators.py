@@ -282,6 +282,17 @@ def test_toxicity_of_odd_texts(spark, docs):
     assert net.calibrated(*net.pool(pa.array(["so Nasty!"])))[0] >= 0.7 > net.calibrated(*net.pool(pa.array([prose(9)])))[0]
 
 
+def test_only_shared_shingles_meet_their_signatures(spark, monkeypatch):
+    """Shingles that one document holds are left out before rows are shuffled."""
+    kept, store = {}, near_duplicates.stored
+    monkeypatch.setattr(near_duplicates, "stored", lambda df, name: kept.setdefault(name, store(df, name)))
+    alone = [" ".join(f"w{i}x{k}" for k in range(60)) for i in range(50)]
+    made_up = spark.createDataFrame(list(enumerate([*alone, alone[0] + " more"])), "doc_id bigint, text string")
+    groups = {r.doc_id: r.component_id for r in near_duplicates.duplicate_groups(made_up).collect()}
+    assert groups == {i: i % 50 for i in range(51)}
+    assert 2 <= kept["meetings"].count() < 100
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert repeats.remove_repeats(none).count() == 0

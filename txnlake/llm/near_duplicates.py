@@ -114,7 +114,6 @@ def duplicate_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) -
 
     # Signatures follow only to the few shingles that documents share.
     sized = single.select("doc_id", "size", F.explode("first").alias("shingle"))
-    meetings = sized.drop("size")
     # Near copies meet at many shingles that the same documents hold; one of these is enough.
     holders = F.coalesce(F.try_sum(F.shiftright(F.xxhash64("doc_id"), 16)), F.col("shingle"))
     counts = sized.groupBy("shingle").agg(
@@ -123,7 +122,12 @@ def duplicate_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) -
     # Two sets can only be similar if their sizes are.
     may_link = (F.col("_size") > 2) | (F.col("_size") == 2) & (F.col("_small") >= similarity * F.col("_large") - 1e-6)
     counts = counts.filter(may_link).groupBy("_size", "_least", "_holders").agg(F.min("shingle").alias("shingle"))
+    # Most shingles have one holder. Their rows, and signatures of documents that meet no other, stay where they are.
+    counts = stored(counts, "shared-shingles")
+    meetings = roughly_among(described.select("doc_id", F.explode("first").alias("shingle")), "shingle", counts.select("shingle"))
+    meetings = stored(meetings.join(same.select("one"), F.col("doc_id") == F.col("one"), "left_semi"), "meetings")
     marks = described.select(F.col("doc_id").alias("_id"), "size", "signature")
+    marks = roughly_among(marks, "_id", meetings.select("doc_id"))
     met = in_parts(meetings, "shingle", counts).join(marks, F.col("doc_id") == F.col("_id")).drop("_id")
     candidates = stored(components(links(met, "shingle", similarity, exact=False)), "candidates")
 
