@@ -275,6 +275,19 @@ def test_toxicity_learns_beside_a_column_of_that_name(spark, docs):
     assert toxicity.learn_toxicity(docs.limit(0), labelled) is None
 
 
+@pytest.mark.parametrize("bitmaps", [0, 1 << 13])
+def test_toxicity_finds_the_labels_of_texts(spark, monkeypatch, bitmaps):
+    """Ids in a narrow range spare the texts a shuffle; any others get the same labels."""
+    monkeypatch.setattr(toxicity, "BITMAPS", bitmaps)
+    ids = [-70_000, -1, 0, 1, 32_768, 32_769, 1 << 20]
+    texts = spark.createDataFrame([(i, f"t{i}") for i in [*ids, 2, 32_767, None]], "doc_id bigint, text string")
+    known = spark.createDataFrame([(i, n % 2) for n, i in enumerate([*ids, 5])] + [(1 << 20, 0)], "doc_id bigint, toxic int")
+    found = toxicity.with_labels(texts, known)
+    assert sorted(map(tuple, found.select("doc_id", "text", "toxic").collect())) == [(i, f"t{i}", n % 2) for n, i in enumerate(ids)] + [(1 << 20, f"t{1 << 20}", 0)]
+    assert ("BroadcastExchange" in found._jdf.queryExecution().executedPlan().toString()) or not bitmaps
+    found.unpersist()
+
+
 def test_toxicity_of_odd_texts(spark, docs):
     net = small_network()
     scores = dict(docs.select("doc_id", toxicity.toxicity_of(spark, net)).collect())

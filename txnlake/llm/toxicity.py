@@ -4,8 +4,9 @@ A word's vector is the sum of hashed embeddings of the word and of its first
 bytes, so inflected forms share what their stem means. Filters over one, two and
 three words slide over the whole text, the strongest response of each filter
 counts, and a logistic layer turns these into a score. Every labelled document
-takes part in training: each Spark partition trains a copy of the network on all of
-its documents, and the copies are averaged. The threshold is calibrated for
+takes part in training: each core trains a copy of the network on its share of the
+documents, and the copies are averaged. So the number of copies that are sent grows
+with the cluster, not with the documents. The threshold is calibrated for
 each language on texts kept aside, and scores are scaled so that every language's
 threshold lies at 0.7. The language is told from the text's words alone.
 """
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from txnlake.llm.common import blocks, held_out, read_documents, text_bytes
 from txnlake.llm.words import running_hash, span_hash, word_spans
+from txnlake.operators.bitmaps import BITMAPS, has_bit
 from txnlake.sources.tables import read_table
 
 THRESHOLD = 0.7
@@ -293,19 +295,36 @@ def hashed_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Document]:
             yield words, row["toxic"][0].as_py(), row["lang"][0].as_py(), row["aside"][0].as_py()
 
 
+def with_labels(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """``texts`` that have a label in ``known``, with ``toxic``. Texts stay where they are if ids allow it.
+
+    Ids within a range of about 130 million fit in bitmaps, one for each label, which go to all tasks.
+    With ids spread wider, texts are shuffled to their labels, once, and kept on disk. A label
+    that is stored several times counts as often.
+    """
+    bucket, place = F.bitmap_bucket_number("doc_id"), F.bitmap_bit_position("doc_id")
+    copies = known.groupBy("doc_id", "toxic").count().select("doc_id", "toxic", F.explode(F.sequence(F.lit(1), F.col("count"))).alias("_copy"))
+    grouped = copies.groupBy(bucket.alias("_bucket"), "toxic", "_copy")
+    if grouped.count().count() > BITMAPS:
+        return texts.join(known, "doc_id").persist(StorageLevel.DISK_ONLY)
+    maps = grouped.agg(F.bitmap_construct_agg(place).alias("_bits"))
+    return texts.join(F.broadcast(maps), (bucket == F.col("_bucket")) & has_bit("_bits", place)).drop("_bucket", "_copy", "_bits")
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> Network | None:
     """A network from all documents whose label ``toxic`` is 0 or 1; None unless both labels occur."""
-    known = labels.filter("toxic in (0, 1)").select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
+    known = labels.filter("toxic in (0, 1) and doc_id is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"))
     texts = docs.filter("text is not null").select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("lang").cast("string").alias("lang"), "text")
     aside = (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 3).alias("aside")
-    # Read several times, so the texts are joined to their labels once.
-    labelled = texts.join(known, "doc_id").select("lang", "text", "toxic", aside).persist(StorageLevel.DISK_ONLY)
+    found = with_labels(texts, known)
+    labelled = found.select("lang", "text", "toxic", aside)
+    shares = labelled.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
 
     def total(work: Callable[[Iterator[Document]], np.ndarray]) -> np.ndarray:
         def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"numbers": pa.array([work(hashed_documents(batches)).tobytes()], pa.binary())})
 
-        return labelled.mapInArrow(part, "numbers binary").rdd.map(lambda row: np.frombuffer(row.numbers)).treeReduce(np.add)
+        return shares.mapInArrow(part, "numbers binary").rdd.map(lambda row: np.frombuffer(row.numbers)).treeReduce(np.add)
 
     try:
         groups = labelled.groupBy("lang", "toxic").count().collect()
@@ -313,7 +332,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> Network | None:
             return None
         return learn(total, sorted({group.lang for group in groups if group.lang is not None}))
     finally:
-        labelled.unpersist()
+        found.unpersist()
 
 
 def toxicity_of(spark: SparkSession, net: Network | None, text: str = "text") -> Column:
