@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -153,6 +154,27 @@ def test_training_order_holds_every_sequence_once(docs, tmp_path):
     assert (tmp_path / "shards" / "000000.bin").read_bytes() == b"".join(bytes(r.ids) for r in rows)
 
 
+def test_shards_are_written_in_turns(spark, docs, tmp_path, monkeypatch):
+    """No turn moves more than its share of the sequences, and its shuffled rows do not stay on disk."""
+    pieces = packing.pack(docs, tokenizer_path(), length=4, width=2)
+    rows = training_order.in_training_order(pieces, key=4, length=4, width=2).collect()
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: set(re.findall(r"shuffle_\d+_\d+_\d+\.data", disk.getAllFiles().mkString(" ")))
+    before, turns, store = shuffled(), [], training_order.stored
+    monkeypatch.setattr(training_order, "stored", lambda df, name: turns.append(store(df, name)) or turns[-1])
+    written = training_order.write_in_turns(pieces, 4, f"file://{tmp_path}/shards", length=4, width=2)
+    deadline = time.monotonic() + 30
+    while shuffled() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    shards = -(-len(rows) // training_order.SHARD_SEQUENCES)
+    assert shards > 2 and [t.select("shard").distinct().count() for t in turns] == [-(-shards // 2), shards // 2]
+    expected = [(r.slot, r.shard, r.sequence_id, r.doc_ids, zlib.crc32(r.ids)) for r in rows]
+    assert sorted((w.slot, w.shard, w.sequence_id, w.doc_ids, w.ids_crc32) for w in written.collect()) == expected
+    files = sorted((tmp_path / "shards").glob("*.bin"))
+    assert len(files) == shards and b"".join(f.read_bytes() for f in files) == b"".join(bytes(r.ids) for r in rows)
+
+
 def test_mixture_meets_targets(docs):
     rows = mixture.mix(docs, [5, 2, 1], epochs=3).collect()
     sizes = {i: len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for i, t in texts_of(docs).items()}
@@ -306,13 +328,14 @@ def test_only_shared_shingles_meet_their_signatures(spark, monkeypatch):
     assert 2 <= kept["meetings"].count() < 100
 
 
-def test_empty_tables(docs):
+def test_empty_tables(docs, tmp_path):
     none = docs.limit(0)
     assert repeats.remove_repeats(none).count() == 0
     assert near_duplicates.duplicate_groups(none).count() == 0
     assert packing.pack(none, tokenizer_path()).count() == 0
     assert mixture.mixed_documents(none, [5, 2, 1]).count() == 0
     assert training_order.in_training_order(packing.pack(none, tokenizer_path()), 1).count() == 0
+    assert training_order.write_in_turns(packing.pack(none, tokenizer_path()), 1, f"file://{tmp_path}/shards").count() == 0
 
 
 def test_pipeline_stages(spark, docs, sf001):

@@ -5,7 +5,6 @@ from __future__ import annotations
 import base64
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,10 +20,6 @@ TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 # How the vocabulary's authors cut a text before merging bytes, and its one special token.
 CUTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
-# Words whose ids a Python worker remembers at a time. Frequent words come back soon after all are forgotten.
-REMEMBERED_WORDS = 200_000
-# A space that more white space follows is no place to cut.
-SPACES = re.compile(r" (?=\s|$)")
 # The cuts run out of stack on about a million white-space characters in a row, so long runs are cut out first.
 LONG_RUN = 100_000
 LONG_SPACE = re.compile(rf"(?<!\s)[ \t\n\r\f\v]{{{LONG_RUN},}}(?!\s)")
@@ -35,8 +30,8 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-class WordIds(dict):
-    """Ids of words that follow a space. Unknown words are encoded, then remembered."""
+class WordIds:
+    """Ids of the words in a text, and of the white space and signs between them."""
 
     def __init__(self, path: str):
         with open(path, "rb") as lines:
@@ -44,28 +39,16 @@ class WordIds(dict):
         self.encoding = tiktoken.Encoding("words", pat_str=CUTS, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
     def encode(self, text: str) -> bytes:
-        ids, start = array("I"), 0
+        # A whole text at a time takes less than half as long as looking up each word's ids.
+        ids, start = [], 0
         for run in LONG_SPACE.finditer(text) if len(text) > LONG_RUN else ():
             # White space is one piece, but for the last character, which goes with the word that follows.
             end = run.end() - (run.end() < len(text))
-            ids.extend(self.encoding.encode(text[start : run.start()], allowed_special="all"))
-            ids.extend(self.encoding._encode_single_piece(text[run.start() : end]))
+            ids.append(self.encoding.encode_to_numpy(text[start : run.start()], allowed_special="all"))
+            ids.append(np.array(self.encoding._encode_single_piece(text[run.start() : end]), np.uint32))
             start = end
-        ids.extend(self.encoding.encode(text[start:], allowed_special="all"))
-        return ids.tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = ids = self.encode(" " + word)
-        return ids
-
-    def text(self, text: str) -> bytes:
-        """Each space before a word starts a new token, so words can be looked up."""
-        if SPACES.search(text):
-            return self.encode(text)
-        first, *words = text.split(" ")
-        return self.encode(first) + b"".join(map(self.__getitem__, words))
+        ids.append(self.encoding.encode_to_numpy(text[start:], allowed_special="all"))
+        return b"".join(part.tobytes() for part in ids)
 
 
 @lru_cache(maxsize=2)
@@ -87,7 +70,7 @@ def tokenise(docs: DataFrame, path: str, end: int = 0, width: int = 4) -> DataFr
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 piece = batch.slice(start, 1000)
-                ids = [known.text(text or "") + close for text in piece["text"].to_pylist()]
+                ids = [known.encode(text or "") + close for text in piece["text"].to_pylist()]
                 tokens = np.array([len(x) // 4 for x in ids], np.int64)
                 if width != 4:
                     ids = [np.frombuffer(x, "<u4").astype(f"<u{width}").tobytes() for x in ids]

@@ -5,6 +5,10 @@ power of four; numbers that land beyond the last sequence are permuted again unt
 they fall inside (cycle-walking), so every sequence gets one global slot. A shard
 holds a fixed number of slots, and each slot a fixed number of bytes, so a reader
 can seek to any training step and resume there.
+
+The new order moves every id between tasks. The shards are written in turns, and
+Spark removes a turn's shuffled ids when it ends, so only a share of them lies on
+disk beside the stored ids and the shards.
 """
 
 from __future__ import annotations
@@ -12,6 +16,8 @@ from __future__ import annotations
 import uuid
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +31,8 @@ from txnlake.llm.tokens import tokenizer_path
 from txnlake.session import new_work_dir
 
 SHARD_SEQUENCES, ROUNDS = 4096, 6
+# Each turn reads all stored ids again, so more turns take less disk and more time.
+TURNS = 2
 SEQUENCE_SCHEMA = "slot bigint, shard int, sequence_id bigint, doc_ids array<bigint>, ids binary"
 
 
@@ -46,16 +54,28 @@ def slots(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
     return result.astype(np.int64)
 
 
-def in_training_order(pieces: DataFrame, key: int, length: int = SEQUENCE_TOKENS, width: int = 4) -> DataFrame:
+def count_sequences(pieces: DataFrame) -> int:
+    last = pieces.agg(F.max("sequence_id")).first()[0]
+    return 0 if last is None else last + 1
+
+
+def count_shards(sequences: int) -> int:
+    """At least one, so that no sequences give an empty shard."""
+    return max(1, -(-sequences // SHARD_SEQUENCES))
+
+
+def in_training_order(pieces: DataFrame, key: int, length: int = SEQUENCE_TOKENS, width: int = 4, count: int | None = None, shards: range | None = None) -> DataFrame:
     """Sequences of ``length`` ids from packed pieces, one task for each shard, sorted by slot.
 
     ``ids`` holds little-endian unsigned 16-bit integers, padded with 0 to the same
     size everywhere; ``doc_ids`` lists the documents in the sequence. Written as
     files, each part is one shard of consecutive slots. ``width`` is the number of
     bytes of each id in ``pieces``; packed with 2, they are passed on as they are.
+    ``count`` is the number of sequences, if known. ``shards`` are the consecutive
+    shards to return; without it, all are.
     """
-    last = pieces.agg(F.max("sequence_id")).first()[0]
-    count = 0 if last is None else last + 1
+    count = count_sequences(pieces) if count is None else count
+    shards = range(count_shards(count)) if shards is None else shards
 
     @F.arrow_udf("bigint")
     def slot(numbers: pa.Array) -> pa.Array:
@@ -85,9 +105,10 @@ def in_training_order(pieces: DataFrame, key: int, length: int = SEQUENCE_TOKENS
     arrow_schema = pa.schema([("slot", pa.int64()), ("shard", pa.int32()), ("sequence_id", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("ids", pa.binary())])
     # The lower two of every four bytes. Spark does this row by row, while Python would get thousands of pieces at a time.
     narrow = F.col("ids") if width == 2 else F.unhex(F.regexp_replace(F.hex("ids"), "(.{4}).{4}", "$1"))
-    placed = pieces.select("doc_id", "sequence_id", "offset", narrow.alias("ids"), slot("sequence_id").alias("slot"))
-    shards = max(1, -(-count // SHARD_SEQUENCES))
-    dealt = placed.repartitionById(shards, F.floor(F.col("slot") / SHARD_SEQUENCES).cast("int"))
+    # Called nondeterministic, the slots are found once, not again for the filter.
+    placed = pieces.select("doc_id", "sequence_id", "offset", narrow.alias("ids"), slot.asNondeterministic()("sequence_id").alias("slot"))
+    wanted = placed.filter((F.col("slot") >= shards.start * SHARD_SEQUENCES) & (F.col("slot") < shards.stop * SHARD_SEQUENCES))
+    dealt = wanted.repartitionById(len(shards), F.floor(F.col("slot") / SHARD_SEQUENCES).cast("int") - shards.start)
     return dealt.sortWithinPartitions("slot", "offset").mapInArrow(assemble, SEQUENCE_SCHEMA)
 
 
@@ -133,7 +154,29 @@ def write_shards(sequences: DataFrame, folder: str) -> DataFrame:
     return sequences.mapInArrow(write, "slot bigint, shard int, sequence_id bigint, doc_ids array<bigint>, path string, position bigint, ids_crc32 bigint")
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Inside, Spark removes the shuffled rows of each query as soon as it ends."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def write_in_turns(pieces: DataFrame, key: int, folder: str, length: int = SEQUENCE_TOKENS, width: int = 4) -> DataFrame:
+    """Write the sequences of packed pieces to ``folder``, a share of the shards at a time; returns what ``write_shards`` does."""
+    with shuffles_removed(pieces.sparkSession):
+        count = count_sequences(pieces)
+        shards = range(count_shards(count))
+        share = -(-len(shards) // TURNS)
+        turns = [in_training_order(pieces, key, length, width, count, shards[first : first + share]) for first in shards[::share]]
+        return reduce(DataFrame.unionAll, [stored(write_shards(turn, folder), "training-slots") for turn in turns])
+
+
 def training_shards(spark: SparkSession, tables_dir: str, key: int = 20) -> DataFrame:
     """Write all documents as sequences of 1,024 ids in training order; returns where each sequence lies."""
-    sequences = in_training_order(pack(read_documents(spark, tables_dir), tokenizer_path(), width=2), key, width=2)
-    return stored(write_shards(sequences, new_work_dir(spark, "training-shards")), "training-slots")
+    pieces = pack(read_documents(spark, tables_dir), tokenizer_path(), width=2)
+    return write_in_turns(pieces, key, new_work_dir(spark, "training-shards"), width=2)
